@@ -18,6 +18,15 @@ from nextblock.operators.transactions import event_time
 from nextblock.sources import landed, tables
 
 
+def timed_transactions_from(events: DataFrame) -> DataFrame:
+    """Transaction facts of deduplicated events that carry ``event_ts``, keeping it."""
+    entries = facts.delta_entries(
+        events.select("sequence", "index_pos", "ingested_at", "event_ts", "delta"),
+        keep=["sequence", "index_pos", "ingested_at", "event_ts"],
+    )
+    return facts.decode_entries(entries).select(*facts.TRANSACTION_COLUMNS, "event_ts")
+
+
 class Feeds:
     """Lazily built models over ``landed_lines`` and ``block_files`` DataFrames."""
 
@@ -89,12 +98,7 @@ class Feeds:
     @cached_property
     def timed_transactions(self) -> DataFrame:
         """Transaction facts with the event's receive time ``event_ts``."""
-        ev = self.dedup_events_for_facts
-        entries = facts.delta_entries(
-            ev.select("sequence", "index_pos", "ingested_at", "event_ts", "delta"),
-            keep=["sequence", "index_pos", "ingested_at", "event_ts"],
-        )
-        return facts.decode_entries(entries).select(*facts.TRANSACTION_COLUMNS, "event_ts")
+        return timed_transactions_from(self.dedup_events_for_facts)
 
     @cached_property
     def transactions(self) -> DataFrame:
