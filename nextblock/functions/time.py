@@ -11,7 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
 
 # Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59, the range a timestamp holds.
 _MIN_EPOCH_S = -62135596800
@@ -29,17 +34,17 @@ def epoch_seconds_to_ntz(seconds: Column | str) -> Column:
     """Epoch seconds as a UTC wall-clock TIMESTAMP_NTZ; NULL outside 0001-9999."""
     s = _col(seconds)
     return F.when(
-        s.between(_MIN_EPOCH_S, _MAX_EPOCH_S), F.timestamp_add("SECOND", s, EPOCH_NTZ)
+        s.between(_MIN_EPOCH_S, _MAX_EPOCH_S), F.timestamp_add("SECOND", s, epoch_ntz())
     )
 
 
 def micros_to_ntz(micros: Column | str) -> Column:
-    return F.timestamp_add("MICROSECOND", _col(micros), EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", _col(micros), epoch_ntz())
 
 
 def ntz_to_micros(ts: Column | str) -> Column:
     """Microseconds since the epoch of a zoneless time, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

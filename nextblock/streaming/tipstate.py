@@ -28,12 +28,10 @@ def tip_change_state(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iter
     """
     feed = key[0]
     parts = [b for b in batches if len(b)]
-    height, at_us = state.get if state.exists else (None, None)
     if not parts:
         yield pd.DataFrame(columns=["poll_id", "feed", "polled_at", "tip_height"])
         return
     pdf = pd.concat(parts, ignore_index=True)
-    del height, at_us
     height, at_us = state.get if state.exists else (None, None)
     pdf = pdf[pdf["tip_height"].notna()].copy()
     pdf["_us"] = pdf["polled_at"].astype("datetime64[us]").astype("int64")
