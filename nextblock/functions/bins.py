@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,7 +39,11 @@ def bin_of(value: Column, lo: Column, hi: Column, n: int) -> Column:
 
 
 def _round_frac(x: float, precision: int) -> float:
-    """Round to ``precision`` decimals, or significant digits when |x| < 1."""
+    """Round to ``precision`` decimals, or significant digits when |x| < 1.
+
+    Rounds as ``numpy.around`` does (scale, round half to even, unscale), which
+    can differ from Python's ``round`` in the last digit.
+    """
     if not math.isfinite(x) or x == 0:
         return x
     frac, whole = math.modf(x)
@@ -45,7 +51,7 @@ def _round_frac(x: float, precision: int) -> float:
         digits = -int(math.floor(math.log10(abs(frac)))) - 1 + precision
     else:
         digits = precision
-    return round(x, digits)
+    return float(np.around(x, digits))
 
 
 def interval_labels(breaks: list[float], precision: int = LABEL_PRECISION) -> list[str]:
