@@ -337,6 +337,22 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.poll_health(tables.tip_polls(spark, data_dir))
 
 
+def block_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite each poll's block list as a JSON-array file in a folder of the poll's UTC date.
+
+    Files land under ``block_date=<date>/snapshot=blocks_<HHMMSS>.json/``; the
+    result lists what was written, read back from the archive.
+    """
+    arch = blk.snapshot_archive(tables.block_files(spark, data_dir), tables.tip_polls(spark, data_dir))
+    wh = Warehouse.for_run(spark, "block_snapshot_archive")
+    path = wh.path("batch")
+    (arch.select("block_date", "snapshot", F.col("blocks_json").alias("value"))
+     .repartition("block_date", "snapshot").write.mode("overwrite")
+     .partitionBy("block_date", "snapshot").text(path))
+    back = spark.read.text(path)
+    return back.select("block_date", "snapshot", F.size(F.from_json("value", "array<string>")).alias("blocks"))
+
+
 # Analyst SQL -------------------------------------------------------------
 
 # An analyst's question over the published facts: per hour of load time, how
