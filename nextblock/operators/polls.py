@@ -45,3 +45,39 @@ def poll_health(polls: DataFrame) -> DataFrame:
         F.col("repeated").cast("bigint"), F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
         "max_height",
     )
+
+
+# What tip_changes returns, stated in SQL over the poll log: successful polls whose
+# height differs from the feed's previous successful poll.
+TIP_CHANGES_SQL = """
+SELECT poll_id, feed, polled_at, tip_height, previous_height
+FROM (
+  SELECT poll_id, feed, polled_at, tip_height,
+         lag(tip_height) OVER (PARTITION BY feed ORDER BY polled_at, poll_id) AS previous_height,
+         row_number() OVER (PARTITION BY feed ORDER BY polled_at, poll_id) AS rn
+  FROM tip_polls WHERE tip_height IS NOT NULL
+) t
+WHERE rn = 1 OR previous_height <> tip_height
+"""
+
+# What poll_health returns, stated in SQL over the poll log.
+POLL_HEALTH_SQL = """
+WITH p AS (SELECT *, date_trunc('hour', polled_at) AS hour FROM tip_polls),
+pairs AS (SELECT feed, hour, count(*) AS n FROM p GROUP BY feed, hour, polled_at, tip_height),
+ch AS (
+  SELECT feed, date_trunc('hour', polled_at) AS hour, count(*) AS changes FROM (
+    SELECT feed, polled_at, tip_height,
+           lag(tip_height) OVER (PARTITION BY feed ORDER BY polled_at, poll_id) AS prev,
+           row_number() OVER (PARTITION BY feed ORDER BY polled_at, poll_id) AS rn
+    FROM tip_polls WHERE tip_height IS NOT NULL) t
+  WHERE rn = 1 OR prev <> tip_height GROUP BY 1, 2
+),
+agg AS (
+  SELECT feed, hour, count(*) AS polls, count(*) FILTER (WHERE tip_height IS NULL) AS failed,
+         max(tip_height) AS max_height FROM p GROUP BY feed, hour
+)
+SELECT a.feed, a.hour, a.polls, a.failed,
+       a.polls - (SELECT count(*) FROM pairs q WHERE q.feed = a.feed AND q.hour = a.hour) AS repeated,
+       coalesce(c.changes, 0) AS changes, a.max_height
+FROM agg a LEFT JOIN ch c ON a.feed = c.feed AND a.hour = c.hour
+"""
