@@ -33,7 +33,8 @@ def _pareto_key(doc_id: Column, size: Column, share: Column, seed: int) -> Colum
     """Key in [0, 1), monotone in the Pareto ratio.  Odds grow with the logarithm of the length: whole
     documents are worth more to a mixture than fragments."""
     u = (F.xxhash64(F.lit(seed), doc_id).bitwiseAND(F.lit((1 << 53) - 1)) + F.lit(0.5)) / F.lit(float(1 << 53))
-    odds = share / (F.lit(1.0) - share) * F.log2(size + F.lit(2))
+    # sources without a sample have share 0, and their keys are not used
+    odds = F.greatest(share, F.lit(1e-12)) / (F.lit(1.0) - share) * F.log2(size + F.lit(2))
     ratio = u / (F.lit(1.0) - u) / odds
     return ratio / (ratio + F.lit(1.0))
 
