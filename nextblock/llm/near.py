@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nextblock.llm.components import connected_components
+from nextblock.llm.keyed import rows_near, rows_without
 from nextblock.llm.store import Scratch
 from nextblock.llm.words import mix, shingle_hashes, word_hashes
 
@@ -162,9 +163,10 @@ def link_similar(rows: DataFrame, docs: DataFrame, width: int, share: Share, scr
     common = blocks.groupBy("block").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("block")
     suspects = scratch.keep(blocks.join(common, "block").select("row").distinct())
     named = scratch.keep(rows.select("row", "doc_id", "name_a", "name_b").join(suspects, "row"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(named, "doc_id")
-    # Documents may repeat an id, and with it the text.
-    sets = scratch.keep(_sets(texts, width).dropDuplicates(["row"]))
+    texts = rows_near(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), named).join(named, "doc_id")
+    sets = scratch.keep(_sets(texts, width))
+    if sets.groupBy("row").count().where("count > 1").limit(1).count():
+        sets = scratch.keep(sets.dropDuplicates(["row"]))  # documents that repeat an id and its text
     firsts = _first_shingles(sets, share, scratch)
 
     # One partner for each set: the one for which a shared shingle ranks first, as it has the fewest rare ones.
@@ -220,8 +222,13 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)
     Documents without words or without an id stay; of rows that repeat an id
     one stays.
     """
-    groups = near_duplicates(docs, width, share)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped")).distinct()
-    kept = docs.join(dropped, docs["doc_id"] == dropped["dropped"], "left_anti")
-    unnamed = kept.where("doc_id IS NULL")
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).unionByName(unnamed)
+    scratch = Scratch(docs.sparkSession, "near-duplicates-kept")
+    groups = scratch.keep(near_duplicates(docs, width, share).where("doc_id IS NOT NULL"))
+    dropped = groups.where("doc_id <> component_id").select("doc_id")
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    dropped, repeated = scratch.keep(dropped), scratch.keep(repeated)
+    kept = rows_without(docs, dropped.unionByName(repeated))
+    if repeated.isEmpty():
+        return kept
+    again = rows_without(rows_near(docs, repeated).join(repeated, "doc_id", "left_semi"), dropped)
+    return kept.unionByName(again.dropDuplicates(["doc_id"]))
