@@ -111,15 +111,22 @@ def _all(rule: Rule, values: dict[str, Column]) -> Column:
     return out
 
 
+def _bins(bounds: dict[str, list[float]]) -> Column:
+    """How many of its bounds each feature reaches."""
+
+    def reached(feature: str) -> Column:
+        steps = F.array(*map(F.lit, bounds[feature])).cast("array<double>")
+        return F.size(F.filter(steps, lambda bound: bound <= F.col(feature)))
+
+    return F.array(*[F.struct(F.lit(f).alias("feature"), reached(f).alias("bin")) for f in FEATURES])
+
+
 def _grow(rows: DataFrame, bounds: dict[str, list[float]], max_conditions: int, least: int) -> Rule:
     """Add the condition with the highest information gain until only rejected documents are left."""
     values = {f: F.col(f) for f in FEATURES}
-    binned = F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"),
-                 sum(((F.col(f) >= F.lit(b)).cast("int") for b in bounds[f]), F.lit(0)).alias("bin")) for f in FEATURES]))
     rule: Rule = []
     while len(rule) < max_conditions:
-        counted = (rows.where(_all(rule, values)).select("bad", binned.alias("x")).groupBy("x.feature", "x.bin")
+        counted = (rows.where(_all(rule, values)).select("bad", F.explode("bins").alias("x")).groupBy("x.feature", "x.bin")
                    .agg(F.sum("bad").alias("bad"), F.count("*").alias("rows")).collect())
         table = {f: {r["bin"]: (r["bad"], r["rows"]) for r in counted if r["feature"] == f} for f in FEATURES}
         bad, rows_now = (sum(x[i] for x in table[FEATURES[0]].values()) for i in (0, 1))
@@ -177,7 +184,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, scratch: Scratch, max_rows:
                           for f in FEATURES for bad in (0, 1)]).first()
     bounds = {f: sorted({*(cuts[f"{f}_0"] or []), *(cuts[f"{f}_1"] or [])}) for f in FEATURES}
     rules: list[Rule] = []
-    left = features
+    left = scratch.keep(features.withColumn("bins", _bins(bounds)))
     while len(rules) < max_rules:
         rule = _grow(left.where("NOT unseen"), bounds, max_conditions, least=3)
         if not rule:
