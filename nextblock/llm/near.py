@@ -6,8 +6,8 @@ bounds from the set sizes keep almost all of it from being computed:
 
 1. Equal sets are one row of the matrix.
 2. The shingle axis is cut into more column blocks than a similar pair can
-   have differing shingles, so such a pair agrees on a whole block.  Rows that
-   agree with no other row on any block are done.
+   have differing shingles, so such a pair agrees on several whole blocks.  Rows
+   that have fewer blocks in common with others are done.
 3. Among the rest, rarest shingles first, a similar pair shares one of the
    first few; size and position bounds discard most pairs that do.
 4. The overlap of the remaining pairs is counted in full.  Each document is
@@ -52,24 +52,28 @@ def _size_classes(n: int, share: Share) -> list[tuple[int, int]]:
     return own
 
 
-def block_signatures(shingles: np.ndarray, share: Share) -> np.ndarray:
-    """Hashes of the column blocks of one sorted set; two similar sets have one in common.
+def block_signatures(shingles: np.ndarray, share: Share) -> list[tuple[int, np.ndarray]]:
+    """Per size class: hashes of the column blocks of one sorted set, and how many a similar set must share.
 
-    A similar pair differs in at most d shingles, so of d + 3 blocks at least 3
-    are equal.  Empty blocks are left out unless a set has 3 or more of them.
+    A similar pair differs in at most d shingles, so of d + spare blocks at
+    least ``spare`` are equal.  Empty blocks are left out and not counted,
+    unless a set has so many that nothing else might be shared.
     """
     found = []
     for number, upper in _size_classes(len(shingles), share):
-        blocks = _largest_difference(upper, share) + 3
+        differ = _largest_difference(upper, share)
+        spare = 3 + differ // 6
+        blocks = differ + spare
         edges = np.searchsorted(shingles, (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64))
         edges = np.concatenate([[0], edges, [len(shingles)]])
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
         full = edges[1:] > edges[:-1]
-        if blocks - full.sum() >= 3:
-            full[:] = True
+        needed = spare - int(blocks - full.sum())
+        if needed < 1:
+            full[:], needed = True, 1
         names = np.arange(blocks, dtype=np.uint64) + np.uint64(number << 40)
-        found.append(mix(mix(sums[edges[1:]] - sums[edges[:-1]]) + names)[full])
-    return np.concatenate(found)
+        found.append((needed, mix(mix(sums[edges[1:]] - sums[edges[:-1]]) + names)[full]))
+    return found
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -89,7 +93,7 @@ def _names(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _summaries(docs: DataFrame, width: int, share: Share) -> DataFrame:
-    """doc_id, set size, set name and block signatures of every document."""
+    """doc_id, set size, set name and block signatures of every document, for its size class and the next."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -101,14 +105,17 @@ def _summaries(docs: DataFrame, width: int, share: Share) -> DataFrame:
                         s = _set_of(text.as_py(), width)
                         sizes.append(len(s))
                         names.append(_names(s))
-                        signatures.append(block_signatures(s, share) if len(s) else s)
+                        found = block_signatures(s, share) if len(s) else []
+                        signatures.append((found + [(0, s[:0])] * 2)[:2])
+                    first, second = zip(*signatures)
                     yield pa.RecordBatch.from_arrays(
-                        [part.column(0), pa.array(sizes, pa.int64()), pa.array([a for a, _ in names], pa.int64()),
-                         pa.array([b for _, b in names], pa.int64()), _lists(signatures)],
-                        ["doc_id", "n", "name_a", "name_b", "blocks"])
+                        [part.column(0), pa.array(sizes, pa.int64()), *(pa.array(c, pa.int64()) for c in zip(*names)),
+                         pa.array([n for n, _ in first], pa.int32()), _lists([x for _, x in first]),
+                         pa.array([n for n, _ in second], pa.int32()), _lists([x for _, x in second])],
+                        ["doc_id", "n", "name_a", "name_b", "needed", "blocks", "needed_next", "blocks_next"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        summarise, "doc_id long, n long, name_a long, name_b long, blocks array<long>")
+        summarise, "doc_id long, n long, name_a long, name_b long, needed int, blocks array<long>, needed_next int, blocks_next array<long>")
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:
@@ -157,12 +164,19 @@ def _first_shingles(sets: DataFrame, share: Share, scratch: Scratch) -> DataFram
         "row", "n", F.col("s.shingle").alias("shingle"), (F.col("alone") + F.col("nth")).alias("place")))
 
 
-def link_similar(rows: DataFrame, docs: DataFrame, width: int, share: Share, scratch: Scratch) -> DataFrame:
-    """Components of similar sets.  ``rows`` are distinct sets: row, doc_id, n, name_a, name_b, blocks."""
-    blocks = rows.select("row", F.explode("blocks").alias("block"))
-    common = blocks.groupBy("block").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("block")
-    suspects = scratch.keep(blocks.join(common, "block").select("row").distinct())
-    named = scratch.keep(rows.select("row", "doc_id", "name_a", "name_b").join(suspects, "row"))
+def _suspects(found: DataFrame, copies: DataFrame) -> DataFrame:
+    """doc_id of the documents that share enough column blocks with others.  ``copies`` need not be looked at."""
+    own = rows_without(found.where("n > 0"), copies)
+    # the number of shared blocks that a partner implies is counted within a size class
+    blocks = own.select("doc_id", (2 * F.col("needed")).alias("code"), F.explode("blocks").alias("block")).unionByName(
+        own.select("doc_id", (2 * F.col("needed_next") + 1).alias("code"), F.explode("blocks_next").alias("block")))
+    common = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("block")
+    shared = blocks.join(common, "block").groupBy("doc_id", "code").count()
+    return shared.where(F.col("count") >= F.floor(F.col("code") / 2)).select("doc_id").distinct()
+
+
+def link_similar(named: DataFrame, docs: DataFrame, width: int, share: Share, scratch: Scratch) -> DataFrame:
+    """Components of similar sets.  ``named`` are distinct sets: row, doc_id, name_a, name_b."""
     texts = rows_near(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), named).join(named, "doc_id")
     sets = scratch.keep(_sets(texts, width))
     if sets.groupBy("row").count().where("count > 1").limit(1).count():
@@ -198,21 +212,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)) ->
     Jaccard similarity of at least ``share``; ``component_id`` is the smallest
     doc_id that links lead to.  A text with fewer words is one shingle; a
     text without words, or NULL, is empty and linked with nothing.  Every input
-    row gives a row.  Documents without an id are grouped too, and a group of
-    them alone has no component_id.
+    row gives a row.  Documents without an id are grouped with their exact copies
+    only, and have no component_id if none of these has an id.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     found = scratch.keep(_summaries(docs, width, share))
-    distinct = found.where("n > 0").groupBy("name_a", "name_b").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("blocks").alias("blocks"))
-    rows = scratch.keep(distinct.withColumn("row", F.monotonically_increasing_id()))
-    components = link_similar(rows, docs, width, share, scratch)
-    labelled = rows.select("row", "doc_id", "name_a", "name_b").join(components.withColumnRenamed("node", "row"), "row", "left").withColumn(
-        "component", F.coalesce("component", "row"))
-    labelled = scratch.keep(labelled.drop("row"))
-    smallest = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = labelled.join(smallest, "component").select("name_a", "name_b", "component_id")
-    return found.drop("blocks").join(classes, ["name_a", "name_b"], "left").select(
+    names = ["name_a", "name_b"]
+    sizes = found.select("doc_id", "n", *names)
+    sets = scratch.keep(sizes.where("n > 0").groupBy(*names).agg(F.min("doc_id").alias("first_id")))
+    repeated = sizes.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    copies = sizes.join(sets, names).where("doc_id <> first_id").select("doc_id").join(repeated, "doc_id", "left_anti")
+    suspects = scratch.keep(_suspects(found, scratch.keep(copies)))
+    named = scratch.keep(sets.withColumnRenamed("first_id", "doc_id").join(suspects, "doc_id").withColumn("row", F.monotonically_increasing_id()))
+    linked = scratch.keep(link_similar(named, docs, width, share, scratch).withColumnRenamed("node", "row").join(named, "row"))
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
+    groups = sets.join(linked.join(smallest, "component").select(*names, "smallest"), names, "left").select(
+        *names, F.coalesce("smallest", "first_id").alias("component_id"))
+    return sizes.join(groups, names, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
