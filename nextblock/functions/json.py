@@ -30,9 +30,20 @@ def is_blank(text: Column | str) -> Column:
     return _col(text).rlike(_BLANK_LINE)
 
 
+# Stands after the text inside an array, where only one whole value can be before it.
+_END = "\u0003end"
+
+
 def parse_json(text: Column | str) -> Column:
-    """Parse text as one JSON value into a VARIANT; NULL when it is not JSON."""
-    return F.try_parse_json(_col(text))
+    """Parse text as exactly one JSON value into a VARIANT; NULL when it is not.
+
+    The parser stops after the first value and ignores what follows.  Read as
+    the first of two array elements, a text with more than one value, or with
+    anything behind it, loses the mark in second place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]'.replace("\u0003", "\\u0003"))))
+    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def vget(v: Column | str, path: str, type_: str = "variant") -> Column:

@@ -8,6 +8,8 @@ microsecond arithmetic on the zoneless epoch rather than through
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,8 +24,14 @@ def epoch_ntz() -> Column:
 _MIN_EPOCH_S = -62135596800
 _MAX_EPOCH_S = 253402300799
 
-# A trailing zone designator of an ISO-8601 time: Z, +hh:mm, +hhmm or +hh.
-_ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+# A trailing zone designator of an ISO-8601 time (Z, +hh:mm, +hhmm or +hh).  It follows a
+# time of day, so the end of a plain date is none.
+_ZONE_SUFFIX = r":\d{2}(\.\d+)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
+
+
+def ntz_literal(moment: datetime) -> Column:
+    """A zoneless time as a literal.  ``F.lit`` would make it an instant in the session's zone."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def _col(c: Column | str) -> Column:

@@ -1,8 +1,8 @@
 """Scheduled incremental runs and backfills over keyed Parquet tables.
 
-A scheduled run reads the target's newest ``ingested_at`` (one small
-aggregate), loads only raw rows strictly newer than it, deduplicates them and
-upserts them.  The cursor goes into the scan as a literal, so it reaches the
+A scheduled run reads how far the last finished one came (its newest
+``ingested_at``), loads only raw rows strictly newer than that, deduplicates
+them and upserts them.  The cursor goes into the scan as a literal, so it reaches the
 Parquet reader as a pushed filter and prunes load-date partitions of the raw
 table.  A missing or empty target takes everything.
 
@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextblock.functions.time import ntz_literal
 from nextblock.operators import dedup, facts
 from nextblock.operators.quality import run_data_tests
 from nextblock.plans.models import REFRESH_MODELS
@@ -26,8 +27,8 @@ from nextblock.plans.warehouse import Warehouse
 
 # Sequences per bucket of the event, fact and summary tables.
 SEQUENCE_BUCKET = 4096
-# Blocks per height bucket.
-HEIGHT_BUCKET = 1000
+# Buckets of the block table.
+BLOCK_BUCKETS = 64
 SECONDS_PER_DAY = 86400
 
 EVENT_COLUMNS = ["sequence", "index_pos", "ingested_at", "source_file", "line_no", "delta"]
@@ -51,8 +52,8 @@ def conversions_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def blocks_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Deduplicated blocks keyed by id, bucketed by height (an id fixes its height)."""
-    return KeyedTable(spark, path, dedup.BLOCK_KEYS, F.floor(F.col("height") / HEIGHT_BUCKET),
+    """Deduplicated blocks keyed by id and bucketed by its hash, as a later load may bring another height."""
+    return KeyedTable(spark, path, dedup.BLOCK_KEYS, F.pmod(F.xxhash64("id"), F.lit(BLOCK_BUCKETS)),
                       ["ingested_at", "source_file"])
 
 
@@ -60,7 +61,7 @@ def newer_than(raw: DataFrame, cursor) -> DataFrame:
     """Raw rows strictly newer than ``cursor``; all rows when there is no cursor."""
     if cursor is None:
         return raw
-    return raw.filter(F.col("ingested_at") > F.lit(cursor))
+    return raw.filter(F.col("ingested_at") > ntz_literal(cursor))
 
 
 def dedup_events_batch(raw: DataFrame) -> DataFrame:
@@ -80,8 +81,9 @@ def dedup_blocks_batch(raw: DataFrame) -> DataFrame:
 
 def merge_incremental(table: KeyedTable, raw: DataFrame, dedup_batch) -> int:
     """One scheduled run: cursor, newer rows, dedup, upsert (batch rows replace)."""
-    cursor = table.max_ingested_at()
-    return table.upsert(dedup_batch(newer_than(raw, cursor)), rule="replace")
+    touched = table.upsert(dedup_batch(newer_than(raw, table.cursor())), rule="replace")
+    table.save_cursor()
+    return touched
 
 
 def merge_latest(table: KeyedTable, raw: DataFrame, dedup_batch) -> int:
@@ -143,6 +145,22 @@ def model_counts(models: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def write_touched(df: DataFrame, path: str, touched: list[int], partition: str = BUCKET) -> None:
+    """Replace the ``touched`` partitions by the rows of ``df``, also those that it has no row for.
+
+    Dynamic overwrite leaves a partition alone that gets no row, so each gets
+    one without values; ``read_touched`` leaves these out.
+    """
+    empty = df.sparkSession.createDataFrame([(t,) for t in touched], f"{partition} bigint")
+    (df.unionByName(empty, allowMissingColumns=True).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
+
+
+def read_touched(spark: SparkSession, path: str, required: str) -> DataFrame:
+    """A table kept by ``write_touched``; rows have a value in ``required``."""
+    return spark.read.parquet(path).where(F.col(required).isNotNull())
+
+
 def rebuild_sequence_buckets(events: KeyedTable, facts_path: str, summary_path: str, touched: DataFrame) -> None:
     """Rewrite the fact and summary partitions of the sequence buckets in ``touched``.
 
@@ -155,12 +173,10 @@ def rebuild_sequence_buckets(events: KeyedTable, facts_path: str, summary_path:
         return
     ev = events.read().filter(F.col(BUCKET).isin(buckets))
     txs = facts.fact_transactions(ev.drop(BUCKET)).withColumn(BUCKET, sequence_bucket())
-    (txs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(facts_path))
-    written = spark.read.parquet(facts_path).filter(F.col(BUCKET).isin(buckets))
+    write_touched(txs, facts_path, buckets)
+    written = read_touched(spark, facts_path, "sequence").filter(F.col(BUCKET).isin(buckets))
     summ = facts.sequence_summary(written.drop(BUCKET)).withColumn(BUCKET, sequence_bucket())
-    (summ.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(summary_path))
+    write_touched(summ, summary_path, buckets)
 
 
 def backfill_events(events: KeyedTable, raw_backfill: DataFrame, facts_path: str, summary_path: str) -> int:

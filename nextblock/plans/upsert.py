@@ -14,8 +14,10 @@ Two merge rules exist.  ``replace`` lets a batch row replace the stored row
 with an equal key (the incremental loader, whose batches are newer than the
 target by construction); ``latest`` keeps whichever row orders last (streams,
 where batches arrive in any order).  Both are idempotent, so a batch that is
-applied again, or a run that died between steps 3 and 4, can simply be rerun.
-The table is single-writer.
+applied again, or a run that died before or during step 4, can simply be rerun.
+How far the scheduled loader has read is kept beside the table and saved only
+after step 4, as partitions replaced by an unfinished run prove nothing about
+the others.  The table is single-writer.
 """
 
 from __future__ import annotations
@@ -25,7 +27,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from nextblock.operators.dedup import latest_per_key
 
@@ -77,42 +78,35 @@ class KeyedTable:
         self.order = list(order)
         self.null_safe = list(null_safe)
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p, p.getFileSystem(conf)
-
     def exists(self) -> bool:
-        p, fs = self._fs()
-        return fs.exists(p) and fs.exists(jvm_path(self.spark, self.path + "/_SUCCESS"))
+        """Whether the table holds data.  Markers such as ``_SUCCESS`` may be switched off, so they don't count."""
+        return holds_data(self.spark, self.path)
 
     def read(self) -> DataFrame | None:
-        """The stored rows with their bucket; None when the table is missing or holds no file."""
-        if not self.exists():
-            return None
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException:
-            return None
+        """The stored rows with their bucket; None when the table holds no data.  Read errors are raised."""
+        return self.spark.read.parquet(self.path) if self.exists() else None
 
     def rows(self) -> DataFrame | None:
         t = self.read()
         return None if t is None else t.drop(BUCKET)
 
-    def max_ingested_at(self):
-        """The target's newest ``ingested_at`` (None when missing or empty)."""
+    def cursor(self):
+        """Newest ``ingested_at`` of the last finished run; None before the first one."""
+        path = f"{self.path}__cursor"
+        return self.spark.read.parquet(path).agg(F.max("ingested_at")).first()[0] if holds_data(self.spark, path) else None
+
+    def save_cursor(self) -> None:
+        """Remember the stored rows' newest ``ingested_at``.  Without a cursor the next run takes all rows again."""
         t = self.read()
-        if t is None:
-            return None
-        return t.agg(F.max("ingested_at")).first()[0]
+        if t is not None:
+            t.agg(F.max("ingested_at").alias("ingested_at")).write.mode("overwrite").parquet(f"{self.path}__cursor")
 
     def upsert(self, batch: DataFrame, rule: str = "replace") -> int:
         """Merge an already deduplicated ``batch`` into the table; returns touched buckets."""
         b = batch.withColumn(BUCKET, self.bucket)
         target = self.read()
         if target is None:
-            b.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            write_buckets(b, self.path)
             return -1
         # The list of touched partitions is all that reaches the driver; filtering
         # on it prunes the target scan to those partitions.
@@ -129,13 +123,25 @@ class KeyedTable:
         else:
             merged = merge_latest(old, b.select(*cols), self.keys, self.order)
         staging = f"{self.path}__staging_{uuid.uuid4().hex[:8]}"
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        write_buckets(merged, staging)
+        write_buckets(self.spark.read.schema(merged.schema).parquet(staging), self.path)
+        folder, fs = _folder(self.spark, staging)
+        fs.delete(folder, True)  # made above
         return len(touched)
 
 
-def jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    return jvm.org.apache.hadoop.fs.Path(path)
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Replace the buckets that ``df`` holds.  Rows are gathered by bucket first, large ones in several files."""
+    (df.hint("rebalance", BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists and has more in it than markers and hidden files."""
+    folder, fs = _folder(spark, path)
+    return fs.exists(folder) and any(s.getPath().getName()[0] not in "_." for s in fs.listStatus(folder))

@@ -13,14 +13,14 @@ def one(spark, col):
 
 
 def test_integer_rounding_half_away_from_zero(spark):
-    v = parse_json(F.lit('[12.5, "12.5", -2.5, "n/a", true, 1e40, null, 11.68, " 7 "]'))
+    v = parse_json(F.lit('[12.5, "12.5", -2.5, "n/a", true, 1e40, null, 11.7, " 7 "]'))
     got = [one(spark, vget_long(v, f"$[{i}]")) for i in range(9)]
     assert got == [13, 13, -3, None, None, None, None, 12, 7]
 
 
 def test_double_from_number_or_text(spark):
-    v = parse_json(F.lit('[171.25, "2.5", "x", null]'))
-    assert [one(spark, vget_double(v, f"$[{i}]")) for i in range(4)] == [171.25, 2.5, None, None]
+    v = parse_json(F.lit('[90.25, "2.5", "x", null]'))
+    assert [one(spark, vget_double(v, f"$[{i}]")) for i in range(4)] == [90.25, 2.5, None, None]
 
 
 def test_blank_and_bad_utf8(spark):
@@ -33,6 +33,14 @@ def test_blank_and_bad_utf8(spark):
     assert "�" in got[2].t
 
 
+def test_a_line_is_one_json_value(spark):
+    # Made-up lines: whole values, then texts with something behind the first value.
+    good = ['{"a":1}', '[1,2]', '"x"', ' 7 ', 'null']
+    bad = ['{"a":1}{"b":2}', '{"a":1} x', '1,2', '1],[2', '{"a":1}]', '']
+    assert [one(spark, parse_json(F.lit(t)).isNotNull()) for t in good + bad] == [True] * len(good) + [False] * len(bad)
+    assert one(spark, F.to_json(parse_json(F.lit('{"a":1}')))) == '{"a":1}'
+
+
 def test_has_key_sees_json_null(spark):
     cases = ['{"conversions":null}', '["conversions"]', '{"conversions":{},"projected-block-transactions":{}}', '{}']
     got = [one(spark, has_key(parse_json(F.lit(c)), "conversions")) for c in cases]
@@ -45,9 +53,10 @@ def test_wrap_non_json(spark):
 
 def test_times_ignore_session_zone(spark):
     assert spark.conf.get("spark.sql.session.timeZone") != "UTC"
-    assert one(spark, epoch_seconds_to_ntz(F.lit(1768321785))) == datetime(2026, 1, 13, 16, 29, 45)
+    assert one(spark, epoch_seconds_to_ntz(F.lit(1760000000))) == datetime(2025, 10, 9, 8, 53, 20)
     assert one(spark, iso_text_to_ntz(F.lit("2026-02-03T19:36:10.619017+00:00"))) == datetime(2026, 2, 3, 19, 36, 10, 619017)
     assert one(spark, iso_text_to_ntz(F.lit("2026-02-03T20:36:10+01:00"))) == datetime(2026, 2, 3, 19, 36, 10)
+    assert one(spark, iso_text_to_ntz(F.lit("2026-02-03"))) == datetime(2026, 2, 3)
     assert one(spark, iso_text_to_ntz(F.lit("nonsense"))) is None
     t = F.lit("2026-03-08 02:30:00.000100").cast("timestamp_ntz")
     assert one(spark, ntz_to_iso_text(t)) == "2026-03-08T02:30:00.000100+00:00"
