@@ -62,7 +62,7 @@ def block_signatures(shingles: np.ndarray, share: Share) -> list[tuple[int, np.n
     found = []
     for number, upper in _size_classes(len(shingles), share):
         differ = _largest_difference(upper, share)
-        spare = 3 + differ // 6
+        spare = 3 + differ // 8
         blocks = differ + spare
         edges = np.searchsorted(shingles, (np.arange(1, blocks, dtype=np.float64) * (2.0**64 / blocks)).astype(np.uint64))
         edges = np.concatenate([[0], edges, [len(shingles)]])
@@ -170,7 +170,7 @@ def _suspects(found: DataFrame, copies: DataFrame) -> DataFrame:
     # the number of shared blocks that a partner implies is counted within a size class
     blocks = own.select("doc_id", (2 * F.col("needed")).alias("code"), F.explode("blocks").alias("block")).unionByName(
         own.select("doc_id", (2 * F.col("needed_next") + 1).alias("code"), F.explode("blocks_next").alias("block")))
-    common = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("block")
+    common = blocks.groupBy("block").count().where("count > 1").select("block")
     shared = blocks.join(common, "block").groupBy("doc_id", "code").count()
     return shared.where(F.col("count") >= F.floor(F.col("code") / 2)).select("doc_id").distinct()
 
@@ -215,14 +215,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)) ->
     row gives a row.  Documents without an id are grouped with their exact copies
     only, and have no component_id if none of these has an id.
     """
-    scratch = Scratch(docs.sparkSession, "near-duplicates")
-    found = scratch.keep(_summaries(docs, width, share))
+    scratch, wide = Scratch(docs.sparkSession, "near-duplicates"), Scratch(docs.sparkSession, "column-blocks")
+    found = wide.keep(_summaries(docs, width, share))
     names = ["name_a", "name_b"]
-    sizes = found.select("doc_id", "n", *names)
+    sizes = scratch.keep(found.select("doc_id", "n", *names))
     sets = scratch.keep(sizes.where("n > 0").groupBy(*names).agg(F.min("doc_id").alias("first_id")))
     repeated = sizes.groupBy("doc_id").count().where("count > 1").select("doc_id")
     copies = sizes.join(sets, names).where("doc_id <> first_id").select("doc_id").join(repeated, "doc_id", "left_anti")
     suspects = scratch.keep(_suspects(found, scratch.keep(copies)))
+    wide.drop_last()  # the largest table of the job
     named = scratch.keep(sets.withColumnRenamed("first_id", "doc_id").join(suspects, "doc_id").withColumn("row", F.monotonically_increasing_id()))
     linked = scratch.keep(link_similar(named, docs, width, share, scratch).withColumnRenamed("node", "row").join(named, "row"))
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
