@@ -7,7 +7,7 @@ typed columns are read out of it with ``try_variant_get``.  All helpers return
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters that Python's str.strip() treats as white space, as a Java regex
@@ -120,3 +120,18 @@ def object_keys_shape(v: Column | str) -> Column:
     """The sorted top-level keys of a JSON object joined with ',' ('' when empty)."""
     keys = F.json_object_keys(F.to_json(_col(v)))
     return F.array_join(F.array_sort(keys), ",")
+
+
+def undecoded(rows: DataFrame, record: str, paths: dict[str, str], keep: list[str]) -> DataFrame:
+    """Values that are present in ``record`` but left their typed column NULL.
+
+    ``paths`` maps columns of ``rows`` to their places in the VARIANT column
+    ``record``.  One row per lost value: the ``keep`` columns, ``column_name``
+    and ``raw_value``.  Absent values and JSON nulls are not lost.
+    """
+    lost = []
+    for name, path in paths.items():
+        value = vget(record, path)
+        lost.append(F.when(value.isNotNull() & ~F.is_variant_null(value) & F.col(name).isNull(),
+                           F.struct(F.lit(name).alias("column_name"), value.alias("raw_value"))))
+    return rows.select(*keep, F.inline(F.filter(F.array(*lost), lambda x: x.isNotNull())))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nextblock.functions.json import vget_array, vget_double, vget_long, vget_text
+from nextblock.functions.json import undecoded, vget_array, vget_double, vget_long, vget_text
 from nextblock.functions.time import epoch_seconds_to_ntz
 
 EVENT_TYPES = ["added", "changed", "removed"]
@@ -73,27 +73,14 @@ def fact_transactions(events: DataFrame) -> DataFrame:
 
 
 def uncastable_entries(txs: DataFrame) -> DataFrame:
-    """Added or changed entries whose numeric slot is present but did not decode.
+    """Added or changed entries whose numeric slot holds a value that did not decode.
 
-    One row per (entry, slot) with the slot's JSON text, for the quarantine
-    report: a fee of ``"n/a"`` or an object in the vsize slot lands here.
+    One row per (entry, slot) with the slot's JSON value: a fee of ``"n/a"`` or
+    an object in the vsize slot lands here.
     """
     priced = txs.filter(F.col("event_type").isin("added", "changed"))
-    checks = []
-    for name, slot in TX_SLOTS.items():
-        if name == "txid":
-            continue
-        present = F.try_variant_get("raw_tx", f"$[{slot}]", "variant")
-        checks.append(
-            F.when(
-                present.isNotNull() & ~F.is_variant_null(present) & F.col(name).isNull(),
-                F.struct(F.lit(name).alias("slot"), F.to_json(present).alias("value_text")),
-            )
-        )
-    return priced.select(
-        "sequence", "index_pos", "event_type", "tx_index",
-        F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("bad"),
-    ).select("sequence", "index_pos", "event_type", "tx_index", "bad.slot", "bad.value_text")
+    slots = {name: f"$[{slot}]" for name, slot in TX_SLOTS.items() if name != "txid"}
+    return undecoded(priced, "raw_tx", slots, ["sequence", "index_pos", "event_type", "tx_index"])
 
 
 def fact_blocks(blocks: DataFrame) -> DataFrame:

@@ -63,6 +63,26 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("route", "source_file", "line_no", "ingested_at", "reason")
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows loaded and quarantined per loader run and route, written as a report table."""
+    wh = Warehouse.for_run(spark, "load_report")
+    return wh.write(landed.load_report(tables.landed_lines(spark, data_dir), tables.block_files(spark, data_dir)), "load_report")
+
+
+def uncastable_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed fields lost at load, written beside the raw tables."""
+    f = _feeds(spark, data_dir)
+    wh = Warehouse.for_run(spark, "uncastable_load_fields")
+    return wh.write(landed.uncastable_fields(f.raw_stream_events, f.raw_conversions, f.raw_blocks), "uncastable_load_fields")
+
+
+def uncastable_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delta entries with a numeric slot that did not decode, written beside the fact table."""
+    wh = Warehouse.for_run(spark, "uncastable_entries")
+    txs = wh.write(_feeds(spark, data_dir).transactions, "projected_block_transactions")
+    return wh.write(facts.uncastable_entries(txs), "uncastable_entries")
+
+
 def records_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.records_per_file(tables.landed_lines(spark, data_dir))
 

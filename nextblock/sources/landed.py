@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextblock.functions.time import micros_to_ntz, ntz_to_micros
 from nextblock.functions.json import (
-    is_blank, key_path, parse_json, utf8_text, vget, vget_array, vget_double, vget_long,
+    is_blank, key_path, parse_json, undecoded, utf8_text, vget, vget_array, vget_double, vget_long,
     vget_text,
 )
 
@@ -187,3 +188,43 @@ def quarantine(landed: DataFrame | None, block_files: DataFrame | None) -> DataF
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def uncastable_fields(events: DataFrame, conversions: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Typed fields of the raw tables that were lost because their value did not decode.
+
+    A ``sequence`` of ``"n/a"`` loads as NULL, and staging then drops the row;
+    this report keeps the value.
+    """
+    delta = key_path("payload", DELTA_KIND)
+    rates = key_path("payload", "conversions")
+    keep = ["source_file", "line_no", "ingested_at"]
+    parts = [
+        undecoded(events, "raw", {"index_pos": f"{delta}.index", "sequence": f"{delta}.sequence"}, keep),
+        undecoded(conversions, "raw", {col: f'{rates}["{key}"]' for col, key in RATE_FIELDS}, keep),
+        undecoded(blocks.withColumn("line_no", F.lit(None).cast("bigint")), "raw",
+                  {col: key_path(key) for col, key, kind in BLOCK_FIELDS if kind != "text"}, keep),
+    ]
+    lost = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return lost.select(route_of("source_file").alias("route"), *keep, "column_name", "raw_value")
+
+
+def load_report(lines: DataFrame, block_files: DataFrame) -> DataFrame:
+    """Rows loaded and records quarantined per hour of loading and route.
+
+    Blank lines and empty block lists count in neither.
+    """
+    hour = 3_600_000_000
+    run_start = micros_to_ntz(F.floor(ntz_to_micros("loaded_at") / hour) * hour).alias("run_start")
+    loads = route_of("source_file").isin("stream", "conversions")
+    parsed = parse_lines(lines).select(
+        run_start, route_of("source_file").alias("route"),
+        (loads & F.col("record").isNotNull()).cast("bigint").alias("loaded"),
+        (~F.col("blank") & F.col("record").isNull()).cast("bigint").alias("quarantined"))
+    body = F.col("body_json")
+    files = parse_block_bodies(block_files).select(
+        run_start, route_of("source_file").alias("route"),
+        F.when(body.isNull(), 0).when(vget_array("body_json").isNull(), 1).otherwise(F.size(vget_array("body_json"))).cast("bigint").alias("loaded"),
+        body.isNull().cast("bigint").alias("quarantined"))
+    return parsed.unionByName(files).groupBy("run_start", "route").agg(
+        F.coalesce(F.sum("loaded"), F.lit(0)).alias("loaded"), F.coalesce(F.sum("quarantined"), F.lit(0)).alias("quarantined"))
