@@ -28,7 +28,7 @@ from nextblock.plans.warehouse import Warehouse
 # Sequences per bucket of the event, fact and summary tables.
 SEQUENCE_BUCKET = 4096
 # Buckets of the block table.
-BLOCK_BUCKETS = 64
+BLOCK_BUCKETS = 16
 SECONDS_PER_DAY = 86400
 
 EVENT_COLUMNS = ["sequence", "index_pos", "ingested_at", "source_file", "line_no", "delta"]
