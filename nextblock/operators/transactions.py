@@ -135,24 +135,32 @@ def fee_bumps(txs: DataFrame, chunk: int = 4096) -> DataFrame:
     )
 
 
-def txid_residence(timed: DataFrame) -> DataFrame:
-    """Per added txid: time from its first addition to the first removal after it."""
+def txid_residence(timed: DataFrame, chunk: int = 4096) -> DataFrame:
+    """Per added txid: time from its first addition to the first removal after it.
+
+    Of the removals in later chunks of ``chunk`` sequences only the first of
+    each chunk can matter, so a txid removed very often brings few rows to the
+    join on txid alone.
+    """
     t = timed.filter(F.col("txid").isNotNull())
     # One row per (txid, sequence): collapses repeats before anything keyed by txid alone.
     per_seq = t.groupBy("txid", "sequence").agg(
         F.min("event_ts").alias("first_ts"),
         F.max((F.col("event_type") == "added").cast("int")).alias("has_added"),
         F.max((F.col("event_type") == "removed").cast("int")).alias("has_removed"),
-    )
+    ).withColumn("part", F.floor(F.col("sequence") / chunk))
+    seen = F.struct("sequence", "first_ts")
     added = per_seq.filter(F.col("has_added") == 1).groupBy("txid").agg(
-        F.min_by(F.struct("sequence", "first_ts"), F.col("sequence")).alias("a")
-    ).select("txid", F.col("a.sequence").alias("added_seq"), F.col("a.first_ts").alias("added_at"))
-    removals = per_seq.filter(F.col("has_removed") == 1).select(
-        "txid", F.col("sequence").alias("rseq"), F.col("first_ts").alias("rts"))
-    later = removals.join(added.select("txid", "added_seq"), "txid").filter(F.col("rseq") > F.col("added_seq"))
-    first_removal = later.groupBy("txid").agg(
-        F.min_by(F.struct("rseq", "rts"), F.col("rseq")).alias("r")
-    ).select("txid", F.col("r.rseq").alias("removed_seq"), F.col("r.rts").alias("removed_at"))
+        F.min_by(F.struct("sequence", "first_ts", "part"), F.col("sequence")).alias("a")
+    ).select("txid", F.col("a.part").alias("part"), F.col("a.sequence").alias("added_seq"), F.col("a.first_ts").alias("added_at"))
+    removals = per_seq.filter(F.col("has_removed") == 1).select("txid", "part", "sequence", seen.alias("r"))
+    same_part = removals.join(added.select("txid", "part", "added_seq"), ["txid", "part"]).filter(
+        F.col("sequence") > F.col("added_seq")).select("txid", "r")
+    firsts = removals.groupBy("txid", "part").agg(F.min_by("r", "sequence").alias("r"))
+    later = firsts.join(added.select("txid", F.col("part").alias("added_part")), "txid").filter(
+        F.col("part") > F.col("added_part")).select("txid", "r")
+    first_removal = same_part.unionByName(later).groupBy("txid").agg(F.min_by("r", F.col("r.sequence")).alias("r")).select(
+        "txid", F.col("r.sequence").alias("removed_seq"), F.col("r.first_ts").alias("removed_at"))
     out = added.join(first_removal, "txid", "left")
     return out.select(
         "txid", "added_seq", "removed_seq", "added_at", "removed_at",
