@@ -8,8 +8,8 @@ loaded twice appears twice, and deduplication happens downstream.
 
 Input frames have the landed-lines layout
 ``source_file, line_no, landed_at, loaded_at, line`` (bytes) or the block-files
-layout ``source_file, landed_at, loaded_at, body``.  ``streaming.jobs.landing_file_stream``
-builds the former from real files; tests and jobs may also read them as tables.
+layout ``source_file, landed_at, loaded_at, body``.  ``nextblock.sources.files``
+builds both from landed files; loads recorded as tables have them already.
 """
 
 from __future__ import annotations
