@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from nextblock.functions.json import vget_text
 from nextblock.functions.time import floor_to_minutes, iso_text_to_ntz, seconds_between
-from nextblock.operators.facts import delta_entries, decode_entries, TRANSACTION_COLUMNS
 from nextblock.operators.ordered import previous_in_group
 
 
@@ -23,15 +22,6 @@ def event_time(raw: Column | str = "raw") -> Column:
     return iso_text_to_ntz(vget_text(raw, "$.ts"))
 
 
-def timed_transactions(events: DataFrame) -> DataFrame:
-    """Transaction facts tagged with their event's envelope time ``event_ts``."""
-    ev = events.select(
-        "sequence", "index_pos", "ingested_at", "delta", event_time("raw").alias("event_ts")
-    )
-    entries = delta_entries(ev, keep=["sequence", "index_pos", "ingested_at", "event_ts"])
-    return decode_entries(entries).select(*TRANSACTION_COLUMNS, "event_ts")
-
-
 def removed_transactions(txs: DataFrame) -> DataFrame:
     return txs.filter(F.col("event_type") == "removed").select(
         "sequence", "index_pos", "tx_index", "ingested_at", "txid"

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from nextblock.functions.time import ntz_literal
 from nextblock.operators import dedup, facts
 from nextblock.operators.quality import run_data_tests
-from nextblock.plans.models import REFRESH_MODELS
 from nextblock.plans.upsert import BUCKET, KeyedTable
 from nextblock.plans.warehouse import Warehouse
 
@@ -136,15 +135,6 @@ def scheduled_run(
     return models, tests
 
 
-def model_counts(models: dict[str, DataFrame]) -> DataFrame:
-    parts = [models[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
-             for name, _ in REFRESH_MODELS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def write_touched(df: DataFrame, path: str, touched: list[int], partition: str = BUCKET) -> None:
     """Replace the ``touched`` partitions by the rows of ``df``, also those that it has no row for.
 
