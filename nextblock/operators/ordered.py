@@ -56,3 +56,26 @@ def previous_in_group(
         ],
     )
     return out
+
+
+def running(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], values: Sequence[str], chunk: Column, how=F.sum,
+) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its sum (or ``F.max``) up to the row, within the key.
+
+    Chunks work as in :func:`previous_in_group`.  NULLs are skipped.  ``df`` is
+    read twice, so it should be a stored table where it is costly.
+    """
+    key = list(key)
+    base = df.withColumn("_chunk", chunk)
+    upto = Window.partitionBy(*key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = base.groupBy(*key, "_chunk").agg(*[how(v).alias(v) for v in values]).select(
+        *key, "_chunk", *[how(v).over(earlier).alias(f"_before_{v}") for v in values])
+    met = base.select("*", *[how(v).over(upto).alias(f"_in_{v}") for v in values]).join(before, [*key, "_chunk"], "left")
+
+    def together(v: str) -> Column:
+        a, b = F.col(f"_before_{v}"), F.col(f"_in_{v}")
+        return F.greatest(a, b) if how is F.max else F.coalesce(a + b, a, b)
+
+    return met.select(*[together(c).alias(c) if c in values else F.col(c) for c in df.columns])

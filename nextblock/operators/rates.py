@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nextblock.functions.time import floor_to_minutes
+from nextblock.operators.ordered import running
 
 # The seven currencies of a conversions message, as (column, label).
 CURRENCIES = [("usd", "USD"), ("eur", "EUR"), ("gbp", "GBP"), ("cad", "CAD"), ("chf", "CHF"),
@@ -40,40 +41,23 @@ def asof_latest(
     right: DataFrame,
     right_time: str,
     values: Sequence[str],
-    chunk_minutes: int = 1440,
+    chunk_minutes: int = 60,
 ) -> DataFrame:
     """Attach to each left row the right row with the greatest time not after the left time.
 
-    Both sides are put on one timeline and split into time chunks; within a
-    chunk a running ``last(ignorenulls)`` carries the latest right row
-    forward (right rows sort before left rows at equal times).  A left row
-    with no right row earlier in its chunk takes the last right row of the
-    nearest earlier chunk, found over one row per chunk.  Adds ``<v>`` for
-    each value and ``<right_time>`` of the matched row (NULL when none).
+    The search runs over the distinct times of both sides, in time chunks, so
+    neither a reload that stamps all history with one time nor a busy hour
+    gives one task much to sort.  Of right rows with equal times, the one with
+    the greatest ``values`` counts.  Adds ``right_time`` and ``values`` of the
+    matched row (NULL when there is none).
     """
-    rv = F.struct(F.col(right_time).alias("_t"), *[F.col(v) for v in values])
-    r = right.select(
-        F.col(right_time).alias("_time"), F.lit(0).alias("_side"), rv.alias("_rv"),
-        *[F.lit(None).cast(t).alias(c) for c, t in left.dtypes],
-    )
-    lcols = left.columns
-    l = left.select(
-        F.col(left_time).alias("_time"), F.lit(1).alias("_side"), F.lit(None).cast(r.schema["_rv"].dataType).alias("_rv"),
-        *lcols,
-    )
-    u = r.unionByName(l).withColumn("_chunk", floor_to_minutes("_time", chunk_minutes))
-    w = Window.partitionBy("_chunk").orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    within = u.withColumn("_in", F.last("_rv", ignorenulls=True).over(w)).filter(F.col("_side") == 1)
-    chunk_last = r.withColumn("_chunk", floor_to_minutes("_time", chunk_minutes)).groupBy("_chunk").agg(
-        F.max_by("_rv", "_time").alias("_last"))
-    wc = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_last.select("_chunk", "_last").unionByName(
-        within.select("_chunk").distinct().withColumn("_last", F.lit(None).cast(r.schema["_rv"].dataType))
-    ).groupBy("_chunk").agg(F.first("_last", ignorenulls=True).alias("_last"))
-    carry = carry.select("_chunk", F.last("_last", ignorenulls=True).over(wc).alias("_carry"))
-    out = within.join(carry, "_chunk", "left")
-    m = F.coalesce(F.col("_in"), F.col("_carry"))
-    return out.select(*lcols, m["_t"].alias(right_time), *[m[v].alias(v) for v in values])
+    match = F.struct(F.col(right_time).alias("_t"), *values)
+    points = right.select(F.col(right_time).alias("_time"), match.alias("_match"))
+    asked = left.select(F.col(left_time).alias("_time")).distinct().withColumn("_match", F.lit(None).cast(points.schema["_match"].dataType))
+    line = points.unionByName(asked).where("_time IS NOT NULL").groupBy("_time").agg(F.max("_match").alias("_match"))
+    found = running(line, [], ["_time"], ["_match"], floor_to_minutes("_time", chunk_minutes), F.max)
+    return left.join(found, F.col(left_time) == F.col("_time"), "left").select(
+        *left.columns, F.col("_match._t").alias(right_time), *[F.col(f"_match.{v}").alias(v) for v in values])
 
 
 def price_vs_congestion(summary: DataFrame, rates: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from nextblock.operators import blocks as blk
 from nextblock.operators import dashboard as dash
-from nextblock.operators import dedup, events, facts, landing, polls, quality, rates
+from nextblock.operators import dedup, events, facts, history, landing, polls, quality, rates
 from nextblock.operators import transactions as tx
 from nextblock.plans import pipeline
+from nextblock.plans.history import next_block_history as build_history
 from nextblock.plans.models import Feeds
 from nextblock.plans.warehouse import Warehouse, publish_view
 from nextblock.sources import landed, tables
@@ -290,6 +291,40 @@ def full_list_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.full_list_frames(_feeds(spark, data_dir).dedup_stream_events)
 
 
+def reused_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages lost because a later-loaded one reused their sequence and index."""
+    wh = Warehouse.for_run(spark, "reused_event_keys")
+    return events.reused_event_keys(wh.write(events.messages(_feeds(spark, data_dir).raw_stream_events), "messages"))
+
+
+# History of the projected block ---------------------------------------------
+
+def _published(spark: SparkSession, job: str, root: str | None) -> Warehouse:
+    """Where a job publishes its tables: under ``root``, or in a fresh folder."""
+    return Warehouse(spark, root) if root else Warehouse.for_run(spark, job)
+
+
+def next_block_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The whole projected next block after every message, written as ``next_block_history``."""
+    return build_history(_feeds(spark, data_dir).raw_stream_events, _published(spark, "next_block_history", root))
+
+
+def projection_vs_mined(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every mined block with the projection at its time."""
+    f, wh = _feeds(spark, data_dir), _published(spark, "projection_vs_mined", root)
+    return history.projection_vs_mined(wh.write(f.block_facts, "block_facts"), build_history(f.raw_stream_events, wh))
+
+
+def hourly_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish blocks, projections and rates, then the hourly table over them, each under its own name in ``root``."""
+    f, wh = _feeds(spark, data_dir), _published(spark, "hourly_history", root)
+    build_history(f.raw_stream_events, wh)
+    wh.write(f.block_facts, "block_facts")
+    wh.write(f.conversion_facts, "conversion_facts")
+    published = [wh.read(name) for name in ("block_facts", "next_block_history", "conversion_facts")]
+    return wh.write(history.hourly_history(*published), "hourly_history")
+
+
 # Blocks and rates ----------------------------------------------------------
 
 def block_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,8 +362,8 @@ def rates_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_vs_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _feeds(spark, data_dir)
-    return rates.price_vs_congestion(f.summary, f.conversion_facts)
+    f, wh = _feeds(spark, data_dir), Warehouse.for_run(spark, "price_vs_congestion")
+    return rates.price_vs_congestion(wh.write(f.summary, "projected_block_summary"), wh.write(f.conversion_facts, "conversion_facts"))
 
 
 # Delivery and polling ------------------------------------------------------

@@ -160,7 +160,7 @@ def load_blocks(files: DataFrame) -> DataFrame:
 
 
 def quarantine(landed: DataFrame | None, block_files: DataFrame | None) -> DataFrame:
-    """Every non-blank landed line and every block body that is not one JSON value."""
+    """Every non-blank landed line and every block body that is not one JSON value, with its text."""
     parts = []
     if landed is not None:
         bad = parse_lines(landed).filter(~F.col("blank") & F.col("record").isNull())
@@ -171,6 +171,7 @@ def quarantine(landed: DataFrame | None, block_files: DataFrame | None) -> DataF
                 "line_no",
                 F.col("loaded_at").alias("ingested_at"),
                 F.lit("unparseable").alias("reason"),
+                "text",
             )
         )
     if block_files is not None:
@@ -182,6 +183,7 @@ def quarantine(landed: DataFrame | None, block_files: DataFrame | None) -> DataF
                 F.lit(None).cast("bigint").alias("line_no"),
                 F.col("loaded_at").alias("ingested_at"),
                 F.lit("unparseable").alias("reason"),
+                F.col("body").alias("text"),
             )
         )
     out = parts[0]
