@@ -208,10 +208,13 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     tokens = found.where("html IS NOT NULL AND host <> ''").mapInArrow(
         vectors, "host string, token long, pages long, vector_a long, vector_b long")
     tokens = tokens.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "vector_a", "vector_b")]).where(F.col("pages") >= min_pages)
-    groups = tokens.groupBy("host", "pages", "vector_a", "vector_b").agg(F.collect_list("token").alias("tokens"))
-    # every page has the root element, so the largest count is the number of pages
-    rows = groups.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("pages", "tokens")), asc=False).alias("groups"))
-    return rows.select("host", F.filter("groups", lambda g: g["pages"] >= F.col("groups")[0]["pages"] * min_share).alias("groups"))
+    tokens = Scratch(pages.sparkSession, "page-tokens").keep(tokens)
+    # Every page has the root element, so the largest count is the number of pages.  Rare tokens go before
+    # anything is collected: what is left of a host is no longer than a few of its pages.
+    hosts = tokens.groupBy("host").agg((F.max("pages") * min_share).alias("least"))
+    common = tokens.join(hosts, "host").where(F.col("pages") >= F.col("least"))
+    groups = common.groupBy("host", "pages", "vector_a", "vector_b").agg(F.collect_list("token").alias("tokens"))
+    return groups.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("pages", "tokens")), asc=False).alias("groups"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
