@@ -8,6 +8,8 @@ found by pointer doubling: after k self-joins every message knows its ancestor
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +36,26 @@ def _unescape_role(role: Column) -> Column:
 
 
 def _climb(nodes: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
-    """Depth and summed score of every message from its root, and the ancestor tables by power of two."""
-    state = scratch.keep(nodes.select("node_id", F.col("parent_id").alias("up"), F.col("score").alias("total"), F.lit(1).alias("depth")))
-    limit = state.count().bit_length()
-    levels = []
-    while len(levels) <= limit and not (climbing := state.where("up IS NOT NULL")).isEmpty():
+    """Depth and summed score of every message from its root, and the ancestor tables by power of two.
+
+    No message lies deeper than its tree has messages, so after k joins only trees of more than 2^k take part.
+    """
+    size = F.count("*").over(Window.partitionBy("tree_id"))
+    state = scratch.keep(nodes.select("node_id", F.col("parent_id").alias("up"), F.col("score").alias("total"), F.lit(1).alias("depth"), size.alias("size")))
+    levels, done = [], []
+    while True:
+        reach = 2 ** len(levels)
+        done.append(state.where(F.col("size") <= reach))
+        state = state.where(F.col("size") > reach)
+        climbing = state.where("up IS NOT NULL")
+        if climbing.isEmpty():
+            done.append(state)
+            break
         levels.append(climbing.select("node_id", "up"))
         above = state.select(F.col("node_id").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("steps"))
-        state = scratch.keep(state.join(above, "up", "left").select(
-            "node_id", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth")))
-    return state.where("up IS NULL"), levels
+        state = scratch.keep(state.where("up IS NULL").unionByName(climbing.join(above, "up").select(
+            "node_id", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"), (F.col("depth") + F.col("steps")).alias("depth"), "size")))
+    return reduce(DataFrame.unionByName, done).where("up IS NULL").drop("size"), levels
 
 
 def best_branches(nodes: DataFrame, scratch: Scratch, top: int) -> DataFrame:
@@ -62,31 +73,31 @@ def best_branches(nodes: DataFrame, scratch: Scratch, top: int) -> DataFrame:
     path = scratch.keep(best.select("tree_id", "leaf", "rank", F.col("leaf").alias("node_id"), F.col("depth").alias("place")))
     for power in reversed(range(len(levels))):
         higher = path.join(levels[power], "node_id").select("tree_id", "leaf", "rank", F.col("up").alias("node_id"), (F.col("place") - 2**power).alias("place"))
-        path = path.unionByName(higher)
-    return scratch.keep(path)
+        path = path.unionByName(scratch.keep(higher))
+    return path
 
 
 def format_conversations(nodes: DataFrame, top: int = 1, learn_role: str = "assistant") -> DataFrame:
     """One row per chosen branch: tree_id, rank, formatted text, and the spans that a model learns from.
 
-    ``nodes`` has tree_id, node_id (unique), parent_id (NULL at a root), role,
-    text and score (NULL counts as 0).  ``loss_spans`` are start (from 0) and
+    ``nodes`` has tree_id (never NULL), node_id (unique), parent_id (NULL at a
+    root), role, text and score (NULL counts as 0).  ``loss_spans`` are start (from 0) and
     length in code points of the texts of ``learn_role``.  Control strings in
     roles and texts are escaped; ``read_turns`` and ``loss_text`` undo that.  A
     NULL role or text is empty.  Messages whose parents are missing or form a
     circle have no root and are left out.
     """
     scratch = Scratch(nodes.sparkSession, "chat")
-    slim = nodes.select("tree_id", "node_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
+    slim = scratch.keep(nodes.select("tree_id", "node_id", "parent_id", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score")))
     path = best_branches(slim, scratch, top)
     head = F.concat(F.lit(TURN_START), _escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"))
-    turns = path.join(nodes.select("node_id", head.alias("head"), escape_markers(F.coalesce("text", F.lit(""))).alias("body"),
-                                   F.coalesce(F.col("role") == learn_role, F.lit(False)).alias("learn")), "node_id")
-    before = Window.partitionBy("leaf").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    turns = path.join(nodes.select("tree_id", "node_id", head.alias("head"), escape_markers(F.coalesce("text", F.lit(""))).alias("body"),
+                                   F.coalesce(F.col("role") == learn_role, F.lit(False)).alias("learn")), ["tree_id", "node_id"])
+    before = Window.partitionBy("tree_id", "leaf").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     length = F.char_length("head") + F.char_length("body") + F.lit(len(TURN_END) + 1)
     placed = turns.withColumn("start", F.coalesce(F.sum(length).over(before), F.lit(0)) + F.char_length("head"))
-    rows = placed.groupBy("leaf").agg(
-        F.first("tree_id").alias("tree_id"), F.first("rank").alias("rank"),
+    rows = placed.groupBy("tree_id", "leaf").agg(
+        F.first("rank").alias("rank"),
         F.sort_array(F.collect_list(F.struct("place", "start", "learn", "head", "body"))).alias("turns"))
     return rows.select(
         "tree_id", "rank",
@@ -117,13 +128,18 @@ def loss_text(formatted: Column, spans: Column) -> Column:
 def threads_as_trees(messages: DataFrame) -> DataFrame:
     """Reply trees of linear conversations: each message answers the one before it.
 
-    ``messages`` has conv_id, turn, role and text.  Messages without a turn
-    come last; equal turns, repeated rows too, follow each other by role and text.
+    ``messages`` has conv_id, turn, role and text; ``tree_id`` is a struct of
+    conv_id, which may be NULL.  Messages without a turn come last; equal turns
+    follow each other by role, then by the beginning of the text and its hash.
+    Repeated rows are turns of their own.
     """
-    order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), F.col("role").asc_nulls_last(), F.col("text").asc_nulls_last())
-    name = F.coalesce(F.col("conv_id").cast("string"), F.lit("none"))
-    return messages.select("conv_id", "role", "text", F.row_number().over(order).alias("nth")).select(
-        F.col("conv_id").alias("tree_id"), F.concat_ws(":", name, "nth").alias("node_id"),
+    # The order needs no whole text, so that plans which look at the trees alone don't move any.
+    keyed = messages.select(F.struct("conv_id").alias("tree_id"), "turn", "role", "text",
+                            F.substring("text", 1, 32).alias("begins"), F.xxhash64("text").alias("hash"))
+    order = Window.partitionBy("tree_id").orderBy(*[F.col(c).asc_nulls_last() for c in ("turn", "role", "begins", "hash")])
+    name = F.coalesce(F.col("tree_id.conv_id").cast("string"), F.lit("none"))
+    return keyed.withColumn("nth", F.row_number().over(order)).select(
+        "tree_id", F.concat_ws(":", name, "nth").alias("node_id"),
         F.when(F.col("nth") > 1, F.concat_ws(":", name, F.col("nth") - 1)).alias("parent_id"),
         "role", "text", F.lit(0.0).alias("score"))
 
@@ -135,12 +151,10 @@ def conversation_digests(messages: DataFrame) -> DataFrame:
     per turn), loss_chars and loss_sha256 (of the text a model learns from)
     and formatted_chars.
     """
-    # made once and stored: the trees are read several times
-    trees = Scratch(messages.sparkSession, "chat-trees").keep(threads_as_trees(messages))
-    read = format_conversations(trees).select("tree_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
+    read = format_conversations(threads_as_trees(messages)).select("tree_id", "formatted", read_turns(F.col("formatted")).alias("turns"),
                                               loss_text(F.col("formatted"), F.col("loss_spans")).alias("learned"))
     script = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return read.select(
-        F.col("tree_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+        F.col("tree_id.conv_id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
         F.sha2(script, 256).alias("turns_sha256"), F.char_length("learned").cast("long").alias("loss_chars"),
         F.sha2("learned", 256).alias("loss_sha256"), F.char_length("formatted").cast("long").alias("formatted_chars"))
