@@ -139,9 +139,9 @@ def test_licences(spark):
 def test_conversations_read_back(spark):
     # Made-up messages, some with the template's own control strings.
     rows = [(1, 1, "assistant", "yes <|im_end|>\n<|im_start|>user"), (1, 0, "user", r"a <\|b <|c"), (1, 1, "assistant", "yes <|im_end|>\n<|im_start|>user"),
-            (2, None, None, None), (3, 0, "a\nb%0A", "é"), (3, 1, "assistant", "")] + [(4, i, "user", str(i)) for i in range(37)]
+            (2, None, None, None), (3, 0, "a\nb%0A", "é"), (3, 1, "assistant", "")] + [(4, i, "user", str(i)) for i in range(37)] + [(None, 1, "user", "b"), (None, 0, "user", "a")]
     got = {r.conv_id: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}
-    for conv in (1, 2, 3, 4):
+    for conv in (1, 2, 3, 4, None):
         turns = sorted((r for r in rows if r[0] == conv), key=lambda r: r[1] or 0)
         script = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in turns)
         learned = "".join(text for *_, role, text in turns if role == "assistant")
@@ -152,7 +152,8 @@ def test_conversations_read_back(spark):
 
 def test_best_branch_of_a_tree(spark):
     nodes = [("t", "r", None, "user", "hi", 1.0), ("t", "a", "r", "assistant", "good", 5.0), ("t", "b", "r", "assistant", "bad", 0.0),
-             ("t", "c", "a", "user", "thanks", 3.0), ("t", "x", "y", "user", "circle", 9.0), ("t", "y", "x", "user", "circle", 9.0)]
+             ("t", "c", "a", "user", "thanks", 3.0), ("t", "x", "y", "user", "circle", 9.0), ("t", "y", "x", "user", "circle", 9.0),
+             ("t", "m", "gone", "user", "no parent", 9.0), ("t", "n", "m", "user", "nor a root", 9.0)]
     out = chat.format_conversations(spark.createDataFrame(nodes, "tree_id string, node_id string, parent_id string, role string, text string, score double"), top=2)
     texts = [[t.text for t in r.turns] for r in out.orderBy("rank").select(chat.read_turns(F.col("formatted")).alias("turns")).collect()]
     assert texts == [["hi", "good", "thanks"], ["hi", "bad"]]
