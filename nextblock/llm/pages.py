@@ -135,38 +135,76 @@ def parse(html: str) -> tuple[list[_Element], list[Block]]:
     return elements, blocks
 
 
-def _token(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+def _token(place: str, text: str | None = None) -> int:
+    """Even for an element, odd for a text in it."""
+    if text is None:
+        return (xxhash.xxh3_64_intdigest(place) & ~1) - (1 << 63)
+    return (xxhash.xxh3_64_intdigest(f"{place}={text}") | 1) - (1 << 63)
 
 
 def page_tokens(html: str) -> Counter:
     """Template token candidates of a page: its elements by place, and its texts by place."""
     elements, blocks = parse(html)
-    return Counter([_token(e.label) for e in elements] + [_token(f"{elements[b.element].label}={b.text}") for b in blocks])
+    return Counter([_token(e.label) for e in elements] + [_token(elements[b.element].label, b.text) for b in blocks])
 
 
-def main_text(html: str, template: set[int]) -> str:
+def main_text(html: str, template: dict[int, bool]) -> str:
     """Text of the slots that make up the article, blocks joined by one space.
 
-    Slots lie in the page's article, or else its main element, without what
-    stands beside the text there.  On a page without either, they are the blocks
-    outside of menus and the like that neither belong to the template nor
-    consist of links.
+    ``template`` holds the tokens of the page's site, True for those whose group
+    repeats.  Other tokens make up the frame: a slot is what stands inside a
+    frame element, along with the repeated records nested there.  Without a
+    template, the elements that occur once on the page are the frame.
+
+    The slot with the most text of its own tells where the article is: in
+    article elements, in the main element, or outside of both.  Elements beside
+    the text, by their name or classes, don't count, nor do texts of the template.
     """
     elements, blocks = parse(html)
-    beside, content = [False], [""]
-    in_header = [False]
-    for e in elements[1:]:
+    places = [_token(e.label) for e in elements]
+    if not template:
+        template = {place: n > 1 for place, n in Counter(places).items()}
+    beside, content, in_header = [False], [""], [False]
+    slot, record, article = [0], [False], [0]
+    for i, e in enumerate(elements[1:], 1):
         inside = content[e.parent]
         header = e.name == "header" and bool(inside)  # an article's own header may hold its title
         in_header.append(in_header[e.parent] or header)
         beside.append(beside[e.parent] or e.marked or (e.beside and not header))
         content.append("article" if "article" in (inside, e.content) else inside or e.content)
+        repeats = template.get(places[i])
+        slot.append(i if repeats is False else slot[e.parent])
+        record.append(repeats is not False and (bool(repeats) or record[e.parent]))
+        article.append(article[e.parent] or (i if e.content == "article" else 0))
+
+    def of_template(b: Block) -> bool:
+        return _token(elements[b.element].label, b.text) in template
+
     seen = [b for b in blocks if not beside[b.element] and (b.heading or not in_header[b.element])]
-    for part in ("article", "main"):
-        if chosen := [b.text for b in seen if content[b.element] == part]:
-            return " ".join(chosen)
-    return " ".join(b.text for b in seen if 2 * b.linked < len(b.text) and _token(f"{elements[b.element].label}={b.text}") not in template)
+    # A page that repeats most others of its site has nothing else.
+    seen = [b for b in seen if not of_template(b)] or [b for b in seen if content[b.element]]
+    seen = [b for b in seen if content[b.element] or 2 * b.linked < len(b.text)]
+    framed = any(article[b.element] and template.get(places[article[b.element]]) is not True for b in seen)
+    sizes: Counter = Counter()
+    for b in seen:
+        # Records beside an article of the frame, such as replies, are not what the page is about.
+        if article[b.element] or not (framed and record[b.element]):
+            sizes[content[b.element], article[b.element] or slot[b.element]] += len(b.text) - min(b.linked, len(b.text) - 1)
+    if not sizes:
+        return ""
+    (part, main), size = max(sizes.items(), key=lambda x: (x[1], x[0][0] == "article"))
+    others = {a for kind, a in sizes if kind == "article" and a != main and template.get(places[a])}
+    if part == "article" and template.get(places[main]):
+        others = set()  # the page is a list of articles
+    elif part != "article":
+        others = {a for kind, a in sizes if kind == "article"}
+    # Articles beside a longer text are teasers; with more text than that, they may be what the page is about.
+    if sum(sizes["article", a] for a in others) > size:
+        others = set()
+        parts = {part, "article"}
+    else:
+        parts = {part}
+    return " ".join(b.text for b in seen if content[b.element] in parts and article[b.element] not in others)
 
 
 def _host(url: Column) -> Column:
@@ -176,20 +214,23 @@ def _host(url: Column) -> Column:
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
     """One row per host: its template as groups of tokens, the most common group first.
 
-    Tokens form a group if they occur equally often on each page.  A group is
-    valid if at least ``min_pages`` pages and ``min_share`` of the host's pages
-    have it.  Tasks add up their pages' vectors before anything is shuffled.
+    Tokens form a group if they occur equally often on each page; it repeats if
+    it occurs more than once on some page.  A group is valid if at least ``min_pages`` pages and ``min_share`` of the host's pages
+    have it.  Texts without an element that comes and goes with them may be
+    quotes, so they need nine tenths of the pages.  Tasks add up their pages'
+    vectors before anything is shuffled.
     """
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0])
+        sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
 
         def flush() -> pa.RecordBatch:
             rows = [(h, t, *v) for (h, t), v in sums.items()]
             sums.clear()
-            columns = zip(*rows) if rows else [[]] * 5
+            columns = zip(*rows) if rows else [[]] * 6
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 4))], ["host", "token", "pages", "vector_a", "vector_b"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 5))],
+                ["host", "token", "pages", "vector_a", "vector_b", "times"])
 
         for batch in batches:
             for host, page, html in zip(*(batch.column(i).to_pylist() for i in range(3))):
@@ -200,21 +241,24 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
                     # sums of 31-bit hashes, which the rows of no table overflow
                     v[1] += place >> 33
                     v[2] += place & 0x7FFFFFFF
+                    v[3] += n
                 if len(sums) > 200_000:
                     yield flush()
         yield flush()
 
     found = pages.select(_host(F.col("url")).alias("host"), F.coalesce(F.col("page_id").cast("string"), F.col("url"), F.lit("")).alias("page"), "html")
     tokens = found.where("html IS NOT NULL AND host <> ''").mapInArrow(
-        vectors, "host string, token long, pages long, vector_a long, vector_b long")
-    tokens = tokens.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "vector_a", "vector_b")]).where(F.col("pages") >= min_pages)
+        vectors, "host string, token long, pages long, vector_a long, vector_b long, times long")
+    tokens = tokens.groupBy("host", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "vector_a", "vector_b", "times")]).where(F.col("pages") >= min_pages)
     tokens = Scratch(pages.sparkSession, "page-tokens").keep(tokens)
     # Every page has the root element, so the largest count is the number of pages.  Rare tokens go before
     # anything is collected: what is left of a host is no longer than a few of its pages.
-    hosts = tokens.groupBy("host").agg((F.max("pages") * min_share).alias("least"))
-    common = tokens.join(hosts, "host").where(F.col("pages") >= F.col("least"))
-    groups = common.groupBy("host", "pages", "vector_a", "vector_b").agg(F.collect_list("token").alias("tokens"))
-    return groups.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("pages", "tokens")), asc=False).alias("groups"))
+    hosts = tokens.groupBy("host").agg(F.max("pages").alias("most"))
+    common = tokens.join(hosts, "host").where(F.col("pages") >= F.col("most") * min_share)
+    groups = common.groupBy("host", "pages", "vector_a", "vector_b", (F.col("times") > F.col("pages")).alias("repeats")).agg(
+        F.collect_list("token").alias("tokens"), F.bool_or(F.pmod("token", F.lit(2)) == 0).alias("placed"), F.max("most").alias("most"))
+    groups = groups.where(F.col("placed") | (F.col("pages") >= F.col("most") * 0.9))
+    return groups.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("pages", "repeats", "tokens")), asc=False).alias("groups"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -225,10 +269,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     read by their own elements alone.
     """
     templates = Scratch(pages.sparkSession, "page-templates").keep(deduce_templates(pages)).select(
-        F.col("host").alias("of"), F.flatten("groups.tokens").alias("template"))
+        F.col("host").alias("of"), F.col("groups").alias("template"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[int]] = {}
+        known: dict[str, dict[int, bool]] = {}
         for batch in batches:
             texts = []
             for host, html, template in zip(batch.column(2), batch.column(3), batch.column(4)):
@@ -236,7 +280,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 if host not in known:
                     if len(known) > 100:
                         known.clear()
-                    known[host] = set(template.as_py() or ())
+                    known[host] = {t: g["repeats"] for g in template.as_py() or () for t in g["tokens"]}
                 texts.append(main_text(html.as_py() or "", known[host]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])

@@ -195,3 +195,17 @@ def test_main_text_of_articles_and_plain_pages(spark):
     df = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(htmls)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in pages.extract_main_text(df).collect()}
     assert got == {0: "T1 & t One two1 three four", 1: "", 2: "", **{i + 3: f"News {i} of the day More {i}" for i in range(6)}}
+
+
+def test_main_text_beside_teaser_articles(spark):
+    # Made-up pages: the story stands in a plain element, teasers of other stories in article elements.
+    cards = "".join("<article class=card><h3>Other {0}%d</h3><p>Short {0}%d</p></article>" % (i, i) for i in range(3))
+    teasers = "<div class=story><p>The long story number {0} has many more words than all the others.</p><p>It ends {0}, and nobody knows what comes after that.</p></div>" + cards
+    boxed = "<article class=post><p>Story {0}</p><div class=box>Read our paper every day</div><p>End {0}</p></article>"
+    listed = "<p>News {0}</p>" + "".join("<article class=entry><p>Entry {0}%d of the day, told in full</p></article>" % i for i in range(2))
+    rows = [(10 * k + i, f"http://{k}.example/{i}", html.format(i)) for k, html in enumerate((teasers, boxed, listed)) for i in range(5)]
+    rows.append((99, "http://alone.example", teasers.format(7)))
+    got = {r.page_id: r.text for r in pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    story = "The long story number {0} has many more words than all the others. It ends {0}, and nobody knows what comes after that."
+    assert got == {99: story.format(7), **{i: story.format(i) for i in range(5)}, **{10 + i: f"Story {i} End {i}" for i in range(5)},
+                   **{20 + i: f"Entry {i}0 of the day, told in full Entry {i}1 of the day, told in full" for i in range(5)}}
