@@ -87,20 +87,15 @@ def _normalise(sentence: Column) -> Column:
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of ``text``, in order.
 
-    Sentences end at a line break or at ``.``, ``:``, ``;``, ``!`` or ``?``
-    before white space.  Licences are often wrapped, so paragraphs are also
-    read with their line breaks as spaces.
+    Each paragraph is searched as one run of words: licences are often wrapped,
+    and notices often end without a full stop.
     """
     known = F.create_map(*[F.lit(x) for x in chain(*((s, name) for name, s in SENTENCES.items()))])
-
-    def found(sentences: Column) -> Column:
-        named = F.transform(F.filter(sentences, lambda s: s.rlike(ANCHORS)), lambda s: F.try_element_at(known, _normalise(s)))
-        return F.array_compact(named)
-
-    by_line = found(F.split(text, r"\n|(?<=[.:;!?])\s+"))
-    by_paragraph = found(F.split(text, r"\n\s*\n|(?<=[.:;!?])\s+"))
-    return F.when(text.rlike(ANCHORS), F.when(F.size(by_paragraph) > F.size(by_line), by_paragraph).otherwise(by_line)).otherwise(
-        F.array().cast("array<string>"))
+    # The longest first, as some begin like others.
+    pattern = r"\b(?<!\bnot )(?:" + "|".join(sorted(SENTENCES.values(), key=len, reverse=True)) + r")\b"
+    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.rlike(ANCHORS))
+    found = F.flatten(F.transform(paragraphs, lambda p: F.regexp_extract_all(_normalise(p), F.lit(pattern), F.lit(0))))
+    return F.when(text.rlike(ANCHORS), F.transform(found, lambda s: F.try_element_at(known, s))).otherwise(F.array().cast("array<string>"))
 
 
 def licences_of(sentences: Column) -> Column:

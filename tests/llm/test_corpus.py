@@ -136,6 +136,17 @@ def test_licences(spark):
     assert got == [["MIT"], [], ["Apache-2.0"], [], ["CC-BY-NC-4.0", "Proprietary"]]
 
 
+def test_licences_of_mixed_layout(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:\n"
+           "1. Redistributions of source code must retain the above copyright\nnotice, this list of conditions and the following disclaimer.\n"
+           "2. Redistributions in binary form must reproduce the above copyright\nnotice, this list of conditions and the following disclaimer in the\n"
+           "documentation and/or other materials provided with the distribution.")
+    notices = "Released under the MIT License\nLicensed under CC BY 4.0\nLicensed under CC0 1.0\nAll rights reserved\nother text\n"
+    texts = [f"Released under the MIT License\nother text\n\n{bsd}", notices + bsd, "It is not released under the MIT License."]
+    got = [r.licences for r in licences.scan_licences(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [["BSD-2-Clause", "MIT"], ["BSD-2-Clause", "CC-BY-4.0", "CC0-1.0", "MIT", "Proprietary"], []]
+
+
 def test_conversations_read_back(spark):
     # Made-up messages, some with the template's own control strings.
     rows = [(1, 1, "assistant", "yes <|im_end|>\n<|im_start|>user"), (1, 0, "user", r"a <\|b <|c"), (1, 1, "assistant", "yes <|im_end|>\n<|im_start|>user"),
