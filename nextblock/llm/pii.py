@@ -4,7 +4,8 @@ What a strict pattern finds always counts.  Loose patterns propose more spans,
 which may overlap: numbers without a plus sign, addresses spelled out, and so
 on.  Gradient-boosted trees judge them by their format and the words around
 them.  The trees learn from the text itself: strict finds, also rewritten in
-other spellings, against look-alikes that fail a check.
+other spellings, against look-alikes that fail a check.  Loose spans that no
+check speaks for or against teach nothing.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ _HINTS = {
     "card": re.compile(r"card|visa|master|amex|pay|credit|debit", re.I),
     "ip": re.compile(r"\bip|host|server|address|client", re.I),
 }
+_DATE = re.compile(r"(?:19|20)[0-9]{2}([ ./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([ ./-])[0-9]{1,2}\2(?:19|20)[0-9]{2}|(?:(?:19|20)[0-9]{2}[ /-]?){2}")
+_TOP_DOMAIN = re.compile(r"[^\W\d_]{2,}$|xn--[\w-]+$", re.I)
 _OTHER_NUMBER = re.compile(r"version|order|isbn|invoice|serial|token|id\b|page|build|ticket|release|no\.|#", re.I)
 
 
@@ -109,36 +112,57 @@ def span_features(text: str, span: Span) -> list[float]:
     ]
 
 
-def _respell(text: str, span: Span) -> tuple[str, Span] | None:
-    """The text around a strict find with the find in a looser spelling."""
+def fails_check(text: str, span: Span) -> bool:
+    """Whether a loose span can't be what it looks like."""
     kind, start, end = span
     body = text[start:end]
+    if kind == "card":
+        return not luhn(_digits(body))
+    if kind == "phone":
+        return bool(_DATE.fullmatch(body)) or not 7 <= len(_digits(body)) <= 15
+    return kind == "email" and not _TOP_DOMAIN.search(body)
+
+
+def _is_other_number(text: str, span: Span) -> bool:
+    """Whether the words before a span call it something else, such as an order number."""
+    before = text[max(0, span[1] - 30):span[1]]
+    return bool(_OTHER_NUMBER.search(before)) and not _HINTS[span[0]].search(before)
+
+
+def _rewritten(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
+    """The text around a strict find with the find in looser spellings (1), and as a look-alike (0)."""
+    kind, start, end = span
+    body = text[start:end]
+    head, tail = text[max(0, start - 40):start], text[end:end + 20]
+    others = []
     if kind == "email":
-        other = body.replace("@", " (at) ").replace(".", " (dot) ")
+        others = [(head, body.replace("@", " (at) ").replace(".", " (dot) "), 1)]
     elif kind == "phone":
-        other = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", body)
-    else:
-        return None
-    head = text[max(0, start - 40):start]
-    text = head + other + text[end:end + 20]
-    return next(((text, s) for s in loose_spans(text) if s[0] == kind and s[1] >= len(head)), None)
+        national = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", body)
+        others = [(head, national, 1), ("order no. ", national, 0)]
+    elif kind == "card":
+        others = [(head, body[:-1] + str((int(body[-1]) + 1) % 10), 0)]
+    for before, other, label in others:
+        near = before + other + tail
+        if found := next((s for s in loose_spans(near) if s[0] == kind and s[1] >= len(before)), None):
+            yield near, found, label
 
 
 def training_examples(text: str, most: int = 50) -> list[tuple[list[float], int]]:
-    """Features and labels of up to ``most`` loose spans of each label in one text."""
+    """Features and labels of up to ``most`` strict finds, their other spellings, and up to ``most`` look-alikes in one text."""
     strict = strict_spans(text)
     good = [(span_features(text, s), 1) for s in strict[:most]]
-    good += [(span_features(*other), 1) for s in strict[:most] if (other := _respell(text, s))]
+    made = [(span_features(near, other), label) for s in strict[:most] for near, other, label in _rewritten(text, s)]
     taken = [(a, b) for _, a, b in strict]
-    bad = [s for s in loose_spans(text) if not any(a < s[2] and s[1] < b for a, b in taken)][:most]
-    return good + [(span_features(text, s), 0) for s in bad]
+    bad = [s for s in loose_spans(text) if (fails_check(text, s) or _is_other_number(text, s)) and not any(a < s[2] and s[1] < b for a, b in taken)]
+    return good + made + [(span_features(text, s), 0) for s in bad[:most]]
 
 
 def more_spans(text: str, strict: list[Span], trees: BoostedTrees) -> list[Span]:
     """Loose spans that the trees accept, best first, none overlapping another or a strict one."""
     taken = sorted((a, b) for _, a, b in strict)
     edges = np.array([x for s in taken for x in s] or [0])
-    free = [s for s in loose_spans(text) if not _overlaps(s, strict, edges)]
+    free = [s for s in loose_spans(text) if not _overlaps(s, strict, edges) and not fails_check(text, s)]
     if not free:
         return []
     scores = trees.probability(np.array([span_features(text, s) for s in free]))

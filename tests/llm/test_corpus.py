@@ -184,6 +184,15 @@ def test_personal_data_of_odd_rows(spark):
     assert [(r.n_email, r.spans) for r in rows] == [(0, ""), (0, ""), (1, "email:0:15")]
 
 
+def test_loose_personal_data_is_found_however_frequent(spark):
+    # Made-up numbers: most stand without a plus sign.
+    rng = random.Random(6)
+    texts = [f"ring me on {'+1 ' if i % 5 == 0 else ''}({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} today" for i in range(300)]
+    texts += [f"the order no. ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} came" for _ in range(40)]
+    rows = pii.find_personal_data(documents(spark, texts)).collect()
+    assert {r.doc_id for r in rows if "phone:" in r.spans} == set(range(300))
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     # Made-up insults stand for toxic text.
