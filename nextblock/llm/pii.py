@@ -31,14 +31,15 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_GROUP = re.compile(r"[0-9]+")
 
 # Loose patterns by kind; each must begin and end outside a word.
 _LOOSE = {
     "email": re.compile(r"(?<!\w)[\w.+-]{1,64}\s?(?:@|\(at\)|\[at\])\s?[\w-]{1,63}(?:\s?(?:\.|\(dot\)|\[dot\])\s?[\w-]{2,63}){1,4}(?!\w)", re.I),
-    "phone": re.compile(r"(?<![\w.+-])(?:00[0-9]{1,3}[ .-])?(?:\([0-9]{2,4}\)|[0-9]{3,4})[ .-]?[0-9]{3}[ .-][0-9]{4}(?![\w-]|\.[0-9])"),
-    "card": re.compile(r"(?<![\w.-])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![\w-]|\.[0-9])"),
     "ip": re.compile(r"(?<![\w:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![\w:])", re.I),
 }
+# Groups of digits, as phone and card numbers are written in any country.
+_NUMBERS = re.compile(r"(?<![\w+])(?<![0-9]\.)(?<!\w-)\(?[0-9]+(?:[ .()/\u00a0\u202f-]{1,3}[0-9]+)*(?!\w)")
 _LOOSE_AT = re.compile(r"@|\(at\)|\[at\]", re.I)
 
 _HINTS = {
@@ -87,13 +88,36 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
+def _number_spans(text: str) -> Iterator[Span]:
+    """Phone and card numbers in any grouping.  Numbers in a row are also taken apart between their groups."""
+    for m in _NUMBERS.finditer(text):
+        groups = [(g.start(), g.end()) for g in _GROUP.finditer(text, m.start(), m.end())]
+        whole = sum(b - a for a, b in groups)
+        for i, (start, _) in enumerate(groups):
+            start -= text[start - 1:start] == "(" and start > m.start()
+            start = start if i else m.start()
+            n = 0
+            for j in range(i, len(groups)):
+                n += groups[j][1] - groups[j][0]
+                if n > 19:
+                    break
+                if whole > 15 or j - i + 1 == len(groups):
+                    if 7 <= n <= 15:
+                        yield "phone", start, groups[j][1]
+                    if 13 <= n <= 19:
+                        yield "card", start, groups[j][1]
+            if whole <= 15:
+                break
+
+
 def loose_spans(text: str) -> list[Span]:
     """Everything that might be personal data; spans may overlap."""
     found = []
     if _LOOSE_AT.search(text):
         found += [("email", *m.span()) for m in _LOOSE["email"].finditer(text)]
     if _DIGIT.search(text):
-        found += [(kind, *m.span()) for kind in ("phone", "card", "ip") for m in _LOOSE[kind].finditer(text)]
+        found += _number_spans(text)
+        found += [("ip", *m.span()) for m in _LOOSE["ip"].finditer(text)]
     return found
 
 
@@ -106,7 +130,7 @@ def span_features(text: str, span: Span) -> list[float]:
     return [
         float(KINDS.index(kind)), len(body), len(digits), len(groups), max(map(len, groups), default=0),
         len(groups[-1]) if groups else 0, float(kind == "card" and luhn(digits)), len(set(digits)),
-        body.count(" "), body.count("-"), body.count("."), body.count("("), float("@" in body),
+        float(digits[:1] == "0"), body.count(" "), body.count("-"), body.count("."), body.count("("), float("@" in body),
         float(bool(_HINTS[kind].search(before))), float(bool(_OTHER_NUMBER.search(before))),
         float(before[-1:] in "=:#/\"'") if before else 0.0, float(after[:1] in "%/=\"'") if after else 0.0,
     ]
@@ -139,7 +163,9 @@ def _rewritten(text: str, span: Span) -> Iterator[tuple[str, Span, int]]:
         others = [(head, body.replace("@", " (at) ").replace(".", " (dot) "), 1)]
     elif kind == "phone":
         national = re.sub(r"^\+[0-9]{1,3}[ .-]?", "", body)
-        others = [(head, national, 1), ("order no. ", national, 0)]
+        digits = "0" + _digits(national)
+        groupings = [national, digits, f"{digits[:3]} {digits[3:7]} {digits[7:]}".strip(), f"{digits[:3]} {digits[3:]}", " ".join(re.findall("..?", digits))]
+        others = [x for g in groupings for x in ((head, g, 1), ("order no. ", g, 0))]
     elif kind == "card":
         others = [(head, body[:-1] + str((int(body[-1]) + 1) % 10), 0)]
     for before, other, label in others:
@@ -168,7 +194,7 @@ def more_spans(text: str, strict: list[Span], trees: BoostedTrees) -> list[Span]
     scores = trees.probability(np.array([span_features(text, s) for s in free]))
     out: list[Span] = []
     last = -1
-    for s, score in sorted(zip(free, scores), key=lambda x: (x[0][1], -x[1])):
+    for s, score in sorted(zip(free, scores), key=lambda x: (x[0][1], -round(x[1], 2), -x[0][2])):
         if score >= trees.threshold and s[1] >= last:
             out.append(s)
             last = s[2]

@@ -193,6 +193,21 @@ def test_loose_personal_data_is_found_however_frequent(spark):
     assert {r.doc_id for r in rows if "phone:" in r.spans} == set(range(300))
 
 
+def test_numbers_in_any_grouping_are_proposed_and_found(spark):
+    # Made-up numbers in the groupings of several countries; the cards have 15 and 16 digits.
+    numbers = ["020 7946 0958", "01 23 45 67 89", "030 1234567", "(030) 123 45 67"]
+    for text in numbers:
+        assert ("phone", 3, 3 + len(text)) in pii.loose_spans(f"at {text}, or")
+    assert ("card", 3, 20) in pii.loose_spans("at 3782 822463 10005.")
+    row = "020 7946 0958 020 7946 0959"
+    assert {("phone", 0, 13), ("phone", 14, 27)} <= set(pii.loose_spans(row))
+    rng = random.Random(7)
+    texts = [f"write or ring {n} soon" for n in numbers] + ["it was on 2024-01-15 that", "the order no. 030 1234567 came"]
+    texts += [f"ring me on +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} today" for _ in range(200)]
+    rows = {r.doc_id: r.spans for r in pii.find_personal_data(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(6)] == [f"phone:14:{14 + len(n)}" for n in numbers] + ["", ""]
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(5)
     # Made-up insults stand for toxic text.
