@@ -45,7 +45,51 @@ SENTENCES = {
     "cc0-notice": "licensed under cc0 1 0",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "reserved": "all rights reserved",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to"
+                  " alter it and redistribute it freely",
+    "unlicense-free": "this is free and unencumbered software released into the public domain",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and"
+                   " accompanying documentation covered by this license",
 }
+_GNU_TEXT = ("under the terms of the gnu {} as published by the free software foundation either version {} of the license or at your"
+             " option any later version")
+SENTENCES |= {f"{name}-or-later-text": _GNU_TEXT.format(words, version) for name, words, version in [
+    ("GPL-2.0", "general public license", "2"), ("GPL-3.0", "general public license", "3"),
+    ("LGPL-2.1", "lesser general public license", "2 1"), ("LGPL-3.0", "lesser general public license", "3"),
+    ("AGPL-3.0", "affero general public license", "3")]}
+
+_VERSION = r"(?: license)?(?: version)? ?v? ?"
+_LATER = r"(?: of the license)?(?: or| and)(?: at your option)?(?: any)? (?:later|newer)"
+_GNU = {"GPL": r"(?:general public license(?: gpl)?|gpl)", "LGPL": r"(?:(?:lesser|library) general public license(?: lgpl)?|lgpl)",
+        "AGPL": r"(?:affero general public license(?: agpl)?|agpl)"}
+_CC = r"(?:cc|creative commons) (?:by|attribution)"
+_NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", " (?:nd|no ?deriv(?:ative)?s)"
+
+# Names by which notices call a licence, in normalised form.  A name stands before those that it begins with.
+NAMES = {
+    **{f"{kind}-{version}-{which}": rf"(?:gnu )?{words}{_VERSION}{number}{later}"
+       for kind, words in _GNU.items()
+       for version, number in (("2.1", "2 1"), ("2.0", "2(?! 1)(?: 0)?"), ("3.0", "3(?: 0)?")) if (kind, version) not in (("GPL", "2.1"), ("AGPL", "2.1"), ("AGPL", "2.0"))
+       for which, later in (("or-later", _LATER), ("only", ""))},
+    "MIT": "(?:mit|expat)(?: license)?",
+    "ISC": "isc(?: license)?",
+    "Apache-2.0": rf"(?:apache(?: software)?|asl){_VERSION}2(?: 0)?",
+    "BSD-3-Clause": r"(?:(?:new|modified|revised) bsd|bsd(?: license)? 3(?: clause)?|(?:3|three) clause bsd)",
+    "BSD-2-Clause": r"(?:(?:simplified|freebsd) bsd|bsd(?: license)? 2(?: clause)?|(?:2|two) clause bsd)",
+    "MPL-2.0": rf"(?:mozilla public license(?: mpl)?|mpl){_VERSION}2(?: 0)?",
+    "EPL-2.0": rf"(?:eclipse public license(?: epl)?|epl){_VERSION}2(?: 0)?",
+    "EPL-1.0": rf"(?:eclipse public license(?: epl)?|epl){_VERSION}1(?: 0)?",
+    "Unlicense": "unlicense",
+    "Zlib": "zlib(?: libpng)?(?: license)?",
+    "BSL-1.0": rf"(?:boost software license|bsl){_VERSION}1(?: 0)?",
+    **{f"CC-BY{short}-4.0": rf"(?:a )?{_CC}{words}(?: license)? 4 0" for short, words in (
+        ("-NC-SA", _NC + _SA), ("-NC-ND", _NC + _ND), ("-NC", _NC), ("-SA", _SA), ("-ND", _ND), ("", ""))},
+    "CC0-1.0": "(?:cc0|creative commons zero)(?: 1 0)?",
+}
+_NAME = "(?:" + "|".join(NAMES.values()) + r")\b"
+# A notice, whatever it is about, and further licences that it names.
+NOTICE = (r"(?:(?:licensed|released|distributed|published|available|provided|covered) (?:under|by)(?: (?:either|both))?(?: the)?"
+          rf"(?: terms(?: and conditions)? of)?(?: the)?|spdx license identifier) {_NAME}|(?<=.)\G(?: license)? (?:and|or)(?: the)? {_NAME}")
 
 # Licences by the sentences that state them, in order; other text may stand between.  A longer rule
 # stands before the shorter ones that it contains.
@@ -69,18 +113,23 @@ RULES = [
     ("CC0-1.0", ["cc0-notice"]),
     ("MPL-2.0", ["mpl-notice"]),
     ("Proprietary", ["reserved"]),
+    ("Zlib", ["zlib-grant"]),
+    ("Unlicense", ["unlicense-free"]),
+    ("BSL-1.0", ["boost-grant"]),
+    *((name.removesuffix("-text"), [name]) for name in SENTENCES if name.endswith("-or-later-text")),
+    *((name, [f"named-{name}"]) for name in NAMES),
 ]
 
 # A longer rule's match rules out these.
 CONTAINED = {"BSD-3-Clause": "BSD-2-Clause"}
 
-# Every known sentence holds one of these, so a text without them has no licence sentence.
-ANCHORS = r"(?i)licen[sc]e|permission|redistribut|reserved|copyright"
+# Every known sentence and notice holds one of these, so a text without them has no licence sentence.
+ANCHORS = r"(?i)licen[sc]e|permission|redistribut|reserved|copyright|released|distributed|published|available|provided|covered|unencumbered"
 
 
 def _normalise(sentence: Column) -> Column:
-    """Lower case, punctuation to spaces, British to American spelling."""
-    words = F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    """Lower case, punctuation to spaces, British to American spelling, and ``3+`` as ``3 or later``."""
+    words = F.btrim(F.regexp_replace(F.regexp_replace(F.lower(sentence), r"(pl[ v-]*[0-9.]+)\+", "$1 or later"), r"[^\p{L}\p{N}]+", " "))
     return F.regexp_replace(words, r"\blicence", "license")
 
 
@@ -88,14 +137,20 @@ def licence_sentences(text: Column) -> Column:
     """Identifiers of the known sentences of ``text``, in order.
 
     Each paragraph is searched as one run of words: licences are often wrapped,
-    and notices often end without a full stop.
+    and notices often end without a full stop.  A notice that is no known
+    sentence gives ``named-`` and the licence that it names.
     """
     known = F.create_map(*[F.lit(x) for x in chain(*((s, name) for name, s in SENTENCES.items()))])
     # The longest first, as some begin like others.
-    pattern = r"\b(?<!\bnot )(?:" + "|".join(sorted(SENTENCES.values(), key=len, reverse=True)) + r")\b"
+    sentences = "|".join(sorted(SENTENCES.values(), key=len, reverse=True))
+    pattern = rf"\b(?<!\bnot )(?:{sentences})\b(?!{_LATER})|\b(?<!\bnot )(?:{NOTICE})"
+
+    def named(notice: Column) -> Column:
+        return F.coalesce(*[F.when(notice.rlike(rf" {words}$"), F.lit(f"named-{name}")) for name, words in NAMES.items()])
+
     paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: p.rlike(ANCHORS))
     found = F.flatten(F.transform(paragraphs, lambda p: F.regexp_extract_all(_normalise(p), F.lit(pattern), F.lit(0))))
-    return F.when(text.rlike(ANCHORS), F.transform(found, lambda s: F.try_element_at(known, s))).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(ANCHORS), F.transform(found, lambda s: F.coalesce(F.try_element_at(known, s), named(s)))).otherwise(F.array().cast("array<string>"))
 
 
 def licences_of(sentences: Column) -> Column:

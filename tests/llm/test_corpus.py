@@ -147,6 +147,24 @@ def test_licences_of_mixed_layout(spark):
     assert got == [["BSD-2-Clause", "MIT"], ["BSD-2-Clause", "CC-BY-4.0", "CC0-1.0", "MIT", "Proprietary"], []]
 
 
+def test_licence_notices_in_other_words(spark):
+    expected = {
+        "This project is licensed under the MIT License - see the LICENSE file.": ["MIT"],
+        "Licensed under either the Apache License, Version 2.0 or the MIT license.": ["Apache-2.0", "MIT"],
+        "The library is distributed under the terms of the GNU Lesser General Public License v2.1 or later.": ["LGPL-2.1-or-later"],
+        "The code is licensed under the GNU General Public License version 3 or later": ["GPL-3.0-or-later"],
+        "Released under AGPLv3.": ["AGPL-3.0-only"], "It is released under GPLv2+": ["GPL-2.0-or-later"],
+        "made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Released under the zlib license": ["Zlib"], "Available under CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
+        " published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version.": ["GPL-3.0-or-later"],
+        "It is not licensed under the MIT License.": [], "We compared the MIT and the GPL 3 licences.": [],
+    }
+    got = [r.licences for r in licences.scan_licences(documents(spark, list(expected))).orderBy("doc_id").collect()]
+    assert dict(zip(expected, got)) == expected
+
+
 def test_conversations_read_back(spark):
     # Made-up messages, some with the template's own control strings.
     rows = [(1, 1, "assistant", "yes <|im_end|>\n<|im_start|>user"), (1, 0, "user", r"a <\|b <|c"), (1, 1, "assistant", "yes <|im_end|>\n<|im_start|>user"),
