@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from nextblock.llm.components import connected_components
 from nextblock.llm.keyed import rows_near, rows_without
@@ -205,16 +206,22 @@ def link_similar(named: DataFrame, docs: DataFrame, width: int, share: Share, sc
     return connected_components(scratch.keep(links.unionByName(more)), scratch)
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)) -> DataFrame:
-    """Near-duplicate groups of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+def _with_names(docs: DataFrame, width: int) -> DataFrame:
+    """``docs`` with the name of each row's set, name_a and name_b."""
+    at = docs.columns.index("text")
 
-    Documents are linked when their sets of ``width``-word shingles have a
-    Jaccard similarity of at least ``share``; ``component_id`` is the smallest
-    doc_id that links lead to.  A text with fewer words is one shingle; a
-    text without words, or NULL, is empty and linked with nothing.  Every input
-    row gives a row.  Documents without an id are grouped with their exact copies
-    only, and have no component_id if none of these has an id.
-    """
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                names = [_names(_set_of(text.as_py(), width)) for text in batch.column(at)]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, *(pa.array([n[i] for n in names], pa.int64()) for i in range(2))], [*batch.schema.names, "name_a", "name_b"])
+
+    return docs.mapInArrow(name, StructType([*docs.schema.fields, StructField("name_a", LongType()), StructField("name_b", LongType())]))
+
+
+def _grouped(docs: DataFrame, width: int, share: Share) -> DataFrame:
+    """doc_id, n, name_a, name_b, component_id of every row, and whether its set is the one of its group to keep."""
     scratch, wide = Scratch(docs.sparkSession, "near-duplicates"), Scratch(docs.sparkSession, "column-blocks")
     found = wide.keep(_summaries(docs, width, share))
     names = ["name_a", "name_b"]
@@ -226,26 +233,43 @@ def near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)) ->
     wide.drop_last()  # the largest table of the job
     named = scratch.keep(sets.withColumnRenamed("first_id", "doc_id").join(suspects, "doc_id").withColumn("row", F.monotonically_increasing_id()))
     linked = scratch.keep(link_similar(named, docs, width, share, scratch).withColumnRenamed("node", "row").join(named, "row"))
-    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    groups = sets.join(linked.join(smallest, "component").select(*names, "smallest"), names, "left").select(
-        *names, F.coalesce("smallest", "first_id").alias("component_id"))
+    smallest = linked.groupBy("component").agg(F.min(F.struct("doc_id", *names)).alias("kept"))
+    groups = sets.join(linked.join(smallest, "component").select(
+        *names, "kept", (F.struct(*names) == F.struct("kept.name_a", "kept.name_b")).alias("stays")), names, "left").select(
+        *names, F.coalesce("kept.doc_id", "first_id").alias("component_id"), F.coalesce("stays", F.lit(True)).alias("stays"))
     return sizes.join(groups, names, "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n", *names, F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("stays", F.lit(True)).alias("stays"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)) -> DataFrame:
+    """Near-duplicate groups of ``docs`` (doc_id, text): doc_id, n_shingles, component_id.
+
+    Documents are linked when their sets of ``width``-word shingles have a
+    Jaccard similarity of at least ``share``; ``component_id`` is the smallest
+    doc_id that links lead to.  A text with fewer words is one shingle; a
+    text without words, or NULL, is empty and linked with nothing.  Every input
+    row gives a row.  Documents without an id are grouped with their exact copies
+    only, and have no component_id if none of these has an id.
+    """
+    return _grouped(docs, width, share).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)) -> DataFrame:
     """``docs`` with the smallest doc_id of each near-duplicate group.
 
-    Documents without words or without an id stay; of rows that repeat an id
-    one stays.
+    Documents without words or without an id stay.  Rows that repeat an id are
+    told apart by their texts; of those that repeat both one stays.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates-kept")
-    groups = scratch.keep(near_duplicates(docs, width, share).where("doc_id IS NOT NULL"))
+    groups = scratch.keep(_grouped(docs, width, share).where("doc_id IS NOT NULL"))
     dropped = groups.where("doc_id <> component_id").select("doc_id")
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     dropped, repeated = scratch.keep(dropped), scratch.keep(repeated)
     kept = rows_without(docs, dropped.unionByName(repeated))
     if repeated.isEmpty():
         return kept
-    again = rows_without(rows_near(docs, repeated).join(repeated, "doc_id", "left_semi"), dropped)
-    return kept.unionByName(again.dropDuplicates(["doc_id"]))
+    names = ["doc_id", "name_a", "name_b"]
+    staying = groups.where("stays AND doc_id = component_id").join(repeated, "doc_id", "left_semi").select(*names)
+    again = _with_names(rows_near(docs, repeated).join(repeated, "doc_id", "left_semi").select(*docs.columns), width)
+    return kept.unionByName(again.join(staying, names, "left_semi").dropDuplicates(names).drop("name_a", "name_b"))

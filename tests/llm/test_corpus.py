@@ -58,6 +58,16 @@ def test_repeated_ids_and_empty_tables(spark):
     assert mixture.mix_documents(none).columns == none.columns
 
 
+def test_unlike_texts_with_one_id_both_stay(spark):
+    rng = random.Random(8)
+    a, b, c = (" ".join(words(rng, 60)) for _ in range(3))
+    rows = [(1, a), (2, f"{a} more"), (2, b), (3, c), (3, f"{c} more"), (3, b), (4, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "s", "en", "extra") for i, t in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in near.drop_near_duplicates(docs).collect()]
+    assert sorted(i for i, _ in kept) == [1, 2, 3, 4]
+    assert {(1, a), (2, b)} <= set(kept) and {t for i, t in kept if i == 3} <= {c, f"{c} more"}
+
+
 def test_tiling_finds_reordered_passages(spark):
     item = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
     parts = item.split()
