@@ -41,9 +41,23 @@ def parse_json(text: Column | str) -> Column:
     the first of two array elements, a text with more than one value, or with
     anything behind it, loses the mark in second place.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]'.replace("\u0003", "\\u0003"))))
-    whole = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"\\u0003end"]')))
+
+    def only_value(p: Column) -> Column:
+        whole = vget(p, "$[1]", "string").eqNullSafe(F.lit(_END)) & vget(p, "$[2]").isNull()
+        return F.when(whole, vget(p, "$[0]"))
+
+    # The three looks at the pair go through a lambda variable, so the text is parsed once.
+    return F.transform(F.array(pair), only_value)[0]
+
+
+def compute_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``df`` with the column ``name``, computed once per row however often it is used.
+
+    Spark copies the expression behind a column into every filter on it.  It
+    never does so across an explode, here of an array with one element.
+    """
+    return df.select(*[c for c in df.columns if c != name], F.explode(F.array(value)).alias(name))
 
 
 def vget(v: Column | str, path: str, type_: str = "variant") -> Column:
@@ -122,6 +136,27 @@ def object_keys_shape(v: Column | str) -> Column:
     return F.array_join(F.array_sort(keys), ",")
 
 
+# The pieces of a JSON text: strings, numbers, and what stands between them.
+_JSON_PIECES = r'("(?:[^"\\]|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]+)'
+
+
+def value_digest(v: Column | str) -> Column:
+    """SHA-256 of a JSON value by meaning: key order, spacing and the notation of numbers don't matter.
+
+    A VARIANT keeps ``1e2`` as a double, whose text is ``100.0``, and ``100``
+    as an integer.  Numbers in a double's notation are rewritten as decimals
+    where 38 digits hold them.
+    """
+    def plain(piece: Column) -> Column:
+        number = piece.try_cast("decimal(38,15)")
+        same = piece.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & (number.cast("double") == piece.try_cast("double"))
+        return F.when(same, F.regexp_replace(number.cast("string"), r"\.?0+$", "")).otherwise(piece)
+
+    text = F.to_json(_col(v))
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_JSON_PIECES)), plain)
+    return F.sha2(F.when(text.rlike(r"[0-9]\.0|[0-9]E"), F.array_join(pieces, "")).otherwise(text), 256)
+
+
 def undecoded(rows: DataFrame, record: str, paths: dict[str, str], keep: list[str]) -> DataFrame:
     """Values that are present in ``record`` but left their typed column NULL.
 

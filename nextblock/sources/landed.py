@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from nextblock.functions.time import micros_to_ntz, ntz_to_micros
 from nextblock.functions.json import (
-    is_blank, key_path, parse_json, undecoded, utf8_text, vget, vget_array, vget_double, vget_long,
+    compute_once, is_blank, key_path, parse_json, undecoded, utf8_text, vget, vget_array, vget_double, vget_long,
     vget_text,
 )
 
@@ -78,12 +78,8 @@ def parse_lines(landed: DataFrame) -> DataFrame:
 
     ``record`` is NULL for blank lines and for lines that are not one JSON value.
     """
-    text = utf8_text("line")
-    return (
-        landed.withColumn("text", text)
-        .withColumn("blank", is_blank("text"))
-        .withColumn("record", F.when(~F.col("blank"), parse_json("text")))
-    )
+    lines = landed.withColumn("text", utf8_text("line")).withColumn("blank", is_blank("text"))
+    return compute_once(lines, "record", parse_json("text"))
 
 
 def parsed_records(landed: DataFrame) -> DataFrame:
@@ -131,7 +127,7 @@ def load_conversions(landed: DataFrame) -> DataFrame:
 
 def parse_block_bodies(files: DataFrame) -> DataFrame:
     """Block files with ``body_json`` (VARIANT, NULL when the body is not JSON)."""
-    return files.withColumn("body_json", parse_json("body"))
+    return compute_once(files, "body_json", parse_json("body"))
 
 
 def block_elements(files: DataFrame) -> DataFrame:
