@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nextblock.llm import licences, mixture, near, pages, pii, rules, shards, tiling, toxicity
+from nextblock.llm import licences, mixture, near, pages, pii, rules, shards, tiling, toxicity, webquality, whitening
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,13 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return shards.shard_manifest(_table(spark, data_dir, "documents"))
+
+
+def document_web_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of documents, learned from good ones and unlabelled text."""
+    return webquality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first whitened components of every embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
