@@ -163,12 +163,14 @@ def _table(rows: list[list[float]]) -> np.ndarray:
 
 
 def _statistics(texts: DataFrame) -> np.ndarray:
+    """Statistics of all texts in the order of their doc_id, for a model that is the same in every run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([text_statistics(t.as_py()) for t in batch.column(0)], pa.list_(pa.float64()))], ["s"])
+            found = pa.array([text_statistics(t.as_py()) for t in batch.column(1)], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), found], ["doc_id", "s"])
 
-    rows = texts.select("text").mapInArrow(run, "s array<double>").toArrow().column("s").to_pylist()
-    return _table(rows)
+    rows = texts.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text").mapInArrow(run, "doc_id long, s array<double>").toArrow()
+    return _table([s for _, s in sorted(zip(rows["doc_id"].to_pylist(), rows["s"].to_pylist()))])
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, may_learn: Column, max_good: int = 4_000, max_web: int = 12_000) -> QualityModel | None:
@@ -183,8 +185,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, may_learn: Column, max_goo
     share = lambda wanted, rows: int(1_000_000 * min(1.0, wanted / max(rows, 1)))
     picked = F.broadcast(good.where(draw < share(max_good, good.count())))
     pool = docs.where(may_learn).select("doc_id", "text")
-    x = _statistics(pool.join(picked, "doc_id", "left_semi").sort("doc_id", "text"))
-    u = _statistics(pool.where(draw >= 1_000_000 - share(max_web, pool.count())).sort("doc_id", "text"))
+    x = _statistics(pool.join(picked, "doc_id", "left_semi"))
+    u = _statistics(pool.where(draw >= 1_000_000 - share(max_web, pool.count())))
     return fit(x, u) if len(x) and len(u) else None
 
 
