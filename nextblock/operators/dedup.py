@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nextblock.functions.json import key_path, vget
+
 STREAM_KEYS = ["sequence", "index_pos"]
 CONVERSION_KEYS = ["conversion_time"]
 BLOCK_KEYS = ["id"]
@@ -67,12 +69,13 @@ def block_order() -> list[Column | str]:
 
 
 def dedup_stream_events(raw: DataFrame) -> DataFrame:
-    """Last-loaded row per ``(sequence, index_pos)`` of the staged stream events."""
-    staged = stage_stream_events(raw)
-    return latest_per_key(
-        staged, STREAM_KEYS, STREAM_ORDER,
-        ["ingested_at", "source_file", "line_no", "delta", "raw"],
-    )
+    """Last-loaded row per ``(sequence, index_pos)`` of the staged stream events.
+
+    The delta is a part of the record, so only the record is moved.
+    """
+    latest = latest_per_key(stage_stream_events(raw), STREAM_KEYS, STREAM_ORDER, ["ingested_at", "source_file", "line_no", "raw"])
+    return latest.select(*STREAM_KEYS, "ingested_at", "source_file", "line_no",
+                         vget("raw", key_path("payload", "projected-block-transactions") + ".delta").alias("delta"), "raw")
 
 
 def dedup_conversions(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@
 ``block_files``, ``ws_frames``, ``tip_polls``).  Jobs that the pipeline
 materialises write their tables into a fresh warehouse folder under the
 session's shared root and return the table read back; the others return a
-lazy DataFrame.
+lazy DataFrame.  Dashboard jobs read published tables that outlast the session.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from nextblock.operators import transactions as tx
 from nextblock.plans import pipeline
 from nextblock.plans.history import next_block_history as build_history
 from nextblock.plans.models import Feeds
-from nextblock.plans.warehouse import Warehouse, publish_view
+from nextblock.plans.warehouse import Warehouse
 from nextblock.sources import landed, tables
 
 
@@ -31,29 +31,22 @@ def _feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 # Loading -----------------------------------------------------------------
 
-def load_stream_events_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed stream lines into the raw table; bad lines go to quarantine."""
-    f = _feeds(spark, data_dir)
-    wh = Warehouse.for_run(spark, "load_stream_events_raw")
-    raw = pipeline.write_raw(wh, f.raw_stream_events, "raw_stream_events")
-    pipeline.write_quarantine(wh, landed.quarantine(landed.under_prefix(f.landed, landed.STREAM_PREFIX), None))
-    return raw
+def load_stream_events_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append landed stream lines to the lasting raw table; lines that are not JSON are kept apart in the same write."""
+    records = landed.stream_records(tables.landed_lines(spark, data_dir))
+    return pipeline.append_records(Warehouse.of_feeds(spark, data_dir, root), records, "raw_stream_events")
 
 
-def load_conversions_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _feeds(spark, data_dir)
-    wh = Warehouse.for_run(spark, "load_conversions_raw")
-    raw = pipeline.write_raw(wh, f.raw_conversions, "raw_conversions")
-    pipeline.write_quarantine(wh, landed.quarantine(landed.under_prefix(f.landed, landed.CONVERSIONS_PREFIX), None))
-    return raw
+def load_conversions_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append landed rates to the lasting raw table."""
+    records = landed.conversion_records(tables.landed_lines(spark, data_dir))
+    return pipeline.append_records(Warehouse.of_feeds(spark, data_dir, root), records, "raw_conversions")
 
 
-def load_blocks_raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _feeds(spark, data_dir)
-    wh = Warehouse.for_run(spark, "load_blocks_raw")
-    raw = pipeline.write_raw(wh, f.raw_blocks, "raw_blocks")
-    pipeline.write_quarantine(wh, landed.quarantine(None, f.block_files), "quarantine_blocks")
-    return raw
+def load_blocks_raw(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the block objects of landed snapshots to the lasting raw table."""
+    records = landed.block_records(tables.block_files(spark, data_dir))
+    return pipeline.append_records(Warehouse.of_feeds(spark, data_dir, root), records, "raw_blocks")
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +57,11 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("route", "source_file", "line_no", "ingested_at", "reason")
 
 
-def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows loaded and quarantined per loader run and route, written as a report table."""
-    wh = Warehouse.for_run(spark, "load_report")
-    return wh.write(landed.load_report(tables.landed_lines(spark, data_dir), tables.block_files(spark, data_dir)), "load_report")
+def load_report(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rows loaded and quarantined per loader run and route, added to the lasting report of all runs."""
+    report = landed.load_report(tables.landed_lines(spark, data_dir), tables.block_files(spark, data_dir))
+    dated = report.withColumn(pipeline.LOAD_DATE, F.to_date("run_start"))
+    return Warehouse.of_feeds(spark, data_dir, root).append(dated, "load_report", [pipeline.LOAD_DATE]).drop(pipeline.LOAD_DATE)
 
 
 def uncastable_load_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,22 +150,15 @@ def conversion_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.write(f.conversion_facts, "conversion_facts")
 
 
-def refresh_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh of the ten models, data tests after, row count per model."""
-    counts, _ = pipeline.refresh_and_test(_feeds(spark, data_dir), Warehouse.for_run(spark, "refresh"))
-    return counts
+def refresh_all_models(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild and publish all models, whether or not the feeds changed; row count per model."""
+    wh = Warehouse.of_feeds(spark, data_dir, root)
+    return pipeline.full_refresh(_feeds(spark, data_dir), wh, pipeline.feeds_state(spark, data_dir))["model_counts"]
 
 
 def data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _feeds(spark, data_dir)
-    models = {
-        "staged_stream_events": f.staged_stream_events, "staged_blocks": f.staged_blocks,
-        "staged_conversions": f.staged_conversions, "dedup_blocks": f.dedup_blocks,
-        "dedup_conversions": f.dedup_conversions, "dedup_stream_events": f.dedup_events_for_facts,
-        "block_facts": f.block_facts, "conversion_facts": f.conversion_facts,
-        "projected_block_transactions": f.transactions, "projected_block_summary": f.summary,
-    }
-    return quality.run_data_tests(models)
+    """Results of the declared data tests, which every refresh runs over what it writes."""
+    return _published(spark, data_dir, "data_test_results")
 
 
 FRESHNESS_NOW = datetime(2026, 2, 5, 0, 0, 0)
@@ -186,51 +173,65 @@ def source_freshness(spark: SparkSession, data_dir: str, now: datetime = FRESHNE
     }, now)
 
 
-# Dashboard ---------------------------------------------------------------
+# Dashboard: reads published tables, which are refreshed first if the feeds changed ------
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return pipeline.refreshed(spark, data_dir).table(name)
+
+
+def _newest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.newest_transactions(pipeline.refreshed(spark, data_dir))
+
 
 def priced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.priced_transactions(_feeds(spark, data_dir).transactions)
+    return dash.priced_transactions(_published(spark, data_dir, "projected_block_transactions"))
 
 
 def latest_sequence_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.latest_sequence_transactions(_feeds(spark, data_dir).transactions)
+    return dash.latest_sequence_transactions(_newest_transactions(spark, data_dir))
 
 
 def latest_sequence_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.latest_sequence_points(_feeds(spark, data_dir).transactions)
+    return dash.latest_sequence_points(_newest_transactions(spark, data_dir))
 
 
 def fee_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.fee_rate_histogram(_feeds(spark, data_dir).transactions)
+    return dash.fee_rate_histogram(_newest_transactions(spark, data_dir))
 
 
 def vsize_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.vsize_histogram(_feeds(spark, data_dir).transactions)
+    return dash.vsize_histogram(_newest_transactions(spark, data_dir))
 
 
 def recent_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.recent_blocks(_feeds(spark, data_dir).block_facts)
+    return dash.recent_blocks(_published(spark, data_dir, "block_facts"))
 
 
 def recent_usd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.recent_usd_rates(_feeds(spark, data_dir).conversion_facts)
+    return dash.recent_usd_rates(_published(spark, data_dir, "conversion_facts"))
 
 
 def latest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.latest_summary(_feeds(spark, data_dir).summary)
+    return dash.latest_summary(_published(spark, data_dir, "projected_block_summary"))
 
 
 def latest_block(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.latest_block(_feeds(spark, data_dir).block_facts)
+    return dash.latest_block(_published(spark, data_dir, "block_facts"))
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dash.recent_events(_feeds(spark, data_dir).staged_stream_events)
+    raw = landed.accepted(pipeline.refreshed(spark, data_dir).read("raw_stream_events"))
+    return dash.recent_events(dedup.stage_stream_events(raw))
+
+
+def published_kpis(wh: Warehouse) -> DataFrame:
+    """The dashboard's headline figures from the published tables of ``wh``."""
+    return dash.dashboard_kpis(*(wh.table(name) for name in ("block_facts", "conversion_facts", "projected_block_summary")),
+                               pipeline.newest_transactions(wh))
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _feeds(spark, data_dir)
-    return dash.dashboard_kpis(f.block_facts, f.conversion_facts, f.summary, f.transactions)
+    return published_kpis(pipeline.refreshed(spark, data_dir))
 
 
 def tracked_index_summary(spark: SparkSession, data_dir: str, index: int = 0) -> DataFrame:
@@ -299,30 +300,29 @@ def reused_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # History of the projected block ---------------------------------------------
 
-def _published(spark: SparkSession, job: str, root: str | None) -> Warehouse:
-    """Where a job publishes its tables: under ``root``, or in a fresh folder."""
-    return Warehouse(spark, root) if root else Warehouse.for_run(spark, job)
-
-
-def next_block_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The whole projected next block after every message, written as ``next_block_history``."""
-    return build_history(_feeds(spark, data_dir).raw_stream_events, _published(spark, "next_block_history", root))
+def next_block_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole projected next block after every message, written as a table."""
+    return build_history(_feeds(spark, data_dir).raw_stream_events, Warehouse.for_run(spark, "next_block_history"))
 
 
-def projection_vs_mined(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def projection_vs_mined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mined block with the projection at its time."""
-    f, wh = _feeds(spark, data_dir), _published(spark, "projection_vs_mined", root)
+    f, wh = _feeds(spark, data_dir), Warehouse.for_run(spark, "projection_vs_mined")
     return history.projection_vs_mined(wh.write(f.block_facts, "block_facts"), build_history(f.raw_stream_events, wh))
 
 
+def publish_hourly_history(wh: Warehouse, raw_events: DataFrame) -> DataFrame:
+    """Publish the projected block's history, and the hourly table over it and the published blocks and rates."""
+    projected = wh.stage(build_history(raw_events, Warehouse.for_run(wh.spark, "next_block_history")), "next_block_history")
+    hourly = wh.stage(history.hourly_history(wh.table("block_facts"), projected, wh.table("conversion_facts")), "hourly_history")
+    wh.release()
+    return hourly
+
+
 def hourly_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish blocks, projections and rates, then the hourly table over them, each under its own name in ``root``."""
-    f, wh = _feeds(spark, data_dir), _published(spark, "hourly_history", root)
-    build_history(f.raw_stream_events, wh)
-    wh.write(f.block_facts, "block_facts")
-    wh.write(f.conversion_facts, "conversion_facts")
-    published = [wh.read(name) for name in ("block_facts", "next_block_history", "conversion_facts")]
-    return wh.write(history.hourly_history(*published), "hourly_history")
+    """Blocks, projections and rates per hour, published with the tables that it is built from."""
+    wh = pipeline.refreshed(spark, data_dir, root)
+    return publish_hourly_history(wh, landed.accepted(wh.read("raw_stream_events")))
 
 
 # Blocks and rates ----------------------------------------------------------
@@ -413,28 +413,20 @@ def block_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 # An analyst's question over the published facts: per hour of load time, how
 # many deltas arrived, how many entries they carried and the mean USD rate.
 HOURLY_ACTIVITY_SQL = """
-SELECT s.hour, s.sequences, s.entries, s.mean_fee_rate, r.mean_usd
-FROM (
-  SELECT date_trunc('HOUR', last_seen_at) AS hour, count(*) AS sequences,
-         sum(tx_count) AS entries, avg(avg_fee_rate) AS mean_fee_rate
-  FROM projected_block_summary GROUP BY 1
-) s
-LEFT JOIN (
-  SELECT date_trunc('HOUR', conversion_time) AS hour, avg(usd) AS mean_usd
-  FROM conversion_facts WHERE usd IS NOT NULL GROUP BY 1
-) r ON s.hour = r.hour
+WITH deltas AS (
+  SELECT make_timestamp_ntz(year(last_seen_at), month(last_seen_at), day(last_seen_at), hour(last_seen_at), 0, 0) AS hour, *
+  FROM nextblock.projected_block_summary
+), rates AS (
+  SELECT make_timestamp_ntz(year(conversion_time), month(conversion_time), day(conversion_time), hour(conversion_time), 0, 0) AS hour, usd
+  FROM nextblock.conversion_facts WHERE usd IS NOT NULL
+)
+SELECT s.*, r.mean_usd
+FROM (SELECT hour, count(*) AS sequences, sum(tx_count) AS entries, avg(avg_fee_rate) AS mean_fee_rate FROM deltas GROUP BY hour) s
+LEFT JOIN (SELECT hour, avg(usd) AS mean_usd FROM rates GROUP BY hour) r ON s.hour = r.hour
 """
 
 
-def publish_facts(feeds: Feeds) -> None:
-    """Publish the fact models as views for SQL users."""
-    publish_view(feeds.block_facts, "block_facts")
-    publish_view(feeds.conversion_facts, "conversion_facts")
-    publish_view(feeds.transactions, "projected_block_transactions")
-    publish_view(feeds.summary, "projected_block_summary")
-
-
 def mart_sql_query(spark: SparkSession, data_dir: str, sql: str = HOURLY_ACTIVITY_SQL) -> DataFrame:
-    """Run analyst SQL over the published fact tables; the result stays distributed."""
-    publish_facts(_feeds(spark, data_dir))
+    """Run analyst SQL over the published tables ``nextblock.<name>``; the result stays distributed."""
+    pipeline.refreshed(spark, data_dir).register()
     return spark.sql(sql)

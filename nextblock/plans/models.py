@@ -124,18 +124,3 @@ class Feeds:
 
     def model(self, name: str) -> DataFrame:
         return getattr(self, name)
-
-
-# Models of a full refresh, in dependency order: (name, attribute).
-REFRESH_MODELS = [
-    ("staged_stream_events", "staged_stream_events"),
-    ("staged_conversions", "staged_conversions"),
-    ("staged_blocks", "staged_blocks"),
-    ("dedup_stream_events", "dedup_stream_events"),
-    ("dedup_conversions", "dedup_conversions"),
-    ("dedup_blocks", "dedup_blocks"),
-    ("projected_block_transactions", "transactions"),
-    ("projected_block_summary", "summary"),
-    ("block_facts", "block_facts"),
-    ("conversion_facts", "conversion_facts"),
-]

@@ -10,23 +10,38 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nextblock.operators import dedup, facts
-from nextblock.operators.quality import run_data_tests
-from nextblock.plans.models import Feeds, REFRESH_MODELS
-from nextblock.plans.warehouse import Warehouse, load_date, publish_view
-from nextblock.sources import landed
+from nextblock.operators.quality import ObservedTests
+from nextblock.plans.incremental import sequence_bucket
+from nextblock.plans.models import Feeds
+from nextblock.plans.upsert import BUCKET
+from nextblock.plans.warehouse import Warehouse, files_in, greatest_partition, load_date, publish_view
+from nextblock.sources import landed, tables
 
 log = logging.getLogger(__name__)
 
 LOAD_DATE = "load_date"
 
 
-def write_raw(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
-    """Append-only raw table partitioned by load date; returns it without the partition column."""
-    return wh.write(df.withColumn(LOAD_DATE, load_date()), name, [LOAD_DATE]).drop(LOAD_DATE)
+def append_records(wh: Warehouse, records: DataFrame, name: str) -> DataFrame:
+    """Add a run's records to the lasting raw table ``name``, and return what loaded.
+
+    One write puts good and rejected records in folders of their own, per load
+    date; ``rejected_records`` reads the latter.  A repeated run adds nothing.
+    """
+    seen = Observation()
+    counted = records.withColumn(LOAD_DATE, load_date()).observe(seen, F.count_if(F.col("outcome") == landed.REJECTED).alias("rejected"))
+    table = wh.append(counted, name, [LOAD_DATE, "outcome"])
+    log.info("%s: %d records rejected", name, seen.get["rejected"])
+    return landed.accepted(table).drop(LOAD_DATE)
+
+
+def rejected_records(wh: Warehouse, name: str) -> DataFrame:
+    """Records of the raw table ``name`` that are not JSON, with their text."""
+    return wh.read(name).where(F.col("outcome") == landed.REJECTED).select("source_file", "ingested_at", "text")
 
 
 def write_quarantine(wh: Warehouse, bad: DataFrame, name: str = "quarantine") -> tuple[DataFrame, int]:
@@ -40,9 +55,8 @@ def write_quarantine(wh: Warehouse, bad: DataFrame, name: str = "quarantine") ->
 
 
 def stream_pipeline(feeds: Feeds, wh: Warehouse) -> dict[str, DataFrame]:
-    """Landed stream lines to the summary table: raw, quarantine, dedup, facts, summary."""
-    raw = write_raw(wh, feeds.raw_stream_events, "raw_stream_events")
-    write_quarantine(wh, landed.quarantine(landed.under_prefix(feeds.landed, landed.STREAM_PREFIX), None))
+    """Landed stream lines to the summary table: raw with rejects, dedup, facts, summary."""
+    raw = append_records(wh, landed.stream_records(feeds.landed), "raw_stream_events")
     events = wh.write(dedup.dedup_stream_events(raw), "dedup_stream_events")
     txs = wh.write(facts.fact_transactions(events), "projected_block_transactions")
     summary = wh.write(facts.sequence_summary(txs), "projected_block_summary")
@@ -52,22 +66,49 @@ def stream_pipeline(feeds: Feeds, wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def conversions_pipeline(feeds: Feeds, wh: Warehouse) -> dict[str, DataFrame]:
-    raw = write_raw(wh, feeds.raw_conversions, "raw_conversions")
-    write_quarantine(
-        wh, landed.quarantine(landed.under_prefix(feeds.landed, landed.CONVERSIONS_PREFIX), None),
-        "quarantine_conversions")
-    d = wh.write(dedup.dedup_conversions(raw), "dedup_conversions")
-    f = wh.write(facts.fact_conversions(d), "conversion_facts")
-    return {"raw_conversions": raw, "dedup_conversions": d, "conversion_facts": f}
+def full_refresh(feeds: Feeds, wh: Warehouse, source: str = "") -> dict[str, DataFrame]:
+    """Rebuild every model from the raw feeds, run the data tests and publish it all at once.
+
+    Staged models are views over the raw tables, the others tables.  Transactions
+    are kept by range of sequence, so that looking up the newest ones reads one
+    range.  Row counts and not-null tests come from the writes themselves.
+    ``source`` is remembered with the published tables.
+    """
+    tests = ObservedTests()
 
+    def stage(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
+        return wh.stage(tests.watch(rows, {name: None}), name, [*partition_by])
 
-def blocks_pipeline(feeds: Feeds, wh: Warehouse) -> dict[str, DataFrame]:
-    raw = write_raw(wh, feeds.raw_blocks, "raw_blocks")
-    write_quarantine(wh, landed.quarantine(None, feeds.block_files), "quarantine_blocks")
-    d = wh.write(dedup.dedup_blocks(raw), "dedup_blocks")
-    f = wh.write(facts.fact_blocks(d), "block_facts")
-    return {"raw_blocks": raw, "dedup_blocks": d, "block_facts": f}
+    def load(records: DataFrame, feed: str, staged: str, condition=F.lit(True)) -> DataFrame:
+        return append_records(wh, tests.watch(records, {staged: (F.col("outcome") == landed.LOADED) & condition}), feed)
+
+    raw = {
+        "raw_stream_events": load(landed.stream_records(feeds.landed), "raw_stream_events", "staged_stream_events", F.col("sequence").isNotNull()),
+        "raw_conversions": load(landed.conversion_records(feeds.landed), "raw_conversions", "staged_conversions"),
+        "raw_blocks": load(landed.block_records(feeds.block_files), "raw_blocks", "staged_blocks"),
+    }
+    events = stage(dedup.dedup_stream_events(raw["raw_stream_events"]), "dedup_stream_events")
+    rates = stage(dedup.dedup_conversions(raw["raw_conversions"]), "dedup_conversions")
+    blocks = stage(dedup.dedup_blocks(raw["raw_blocks"]), "dedup_blocks")
+    by_range = facts.fact_transactions(events).withColumn(BUCKET, sequence_bucket()).hint("rebalance", BUCKET)
+    txs = stage(by_range, "projected_block_transactions", BUCKET)
+    built = {
+        **raw, **staged_views(raw), "dedup_stream_events": events, "dedup_conversions": rates, "dedup_blocks": blocks,
+        "projected_block_transactions": txs,
+        "projected_block_summary": stage(facts.sequence_summary(txs), "projected_block_summary"),
+        "block_facts": stage(facts.fact_blocks(blocks), "block_facts"),
+        "conversion_facts": stage(facts.fact_conversions(rates), "conversion_facts"),
+    }
+    results = tests.results(built)
+    declared = results.collect()
+    for test in declared:
+        if not test.passed:
+            log.warning("%s.%s fails its %s test in %d rows", test.model, test.column_name, test.test, test.failures)
+    small = {"data_test_results": wh.spark.createDataFrame(declared, results.schema),
+             "model_counts": wh.spark.createDataFrame(tests.counts(), "model string, rows bigint")}
+    built |= {name: wh.stage(rows.coalesce(1), name) for name, rows in small.items()}
+    wh.release(source)
+    return built
 
 
 def staged_views(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -79,31 +120,33 @@ def staged_views(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def full_refresh(feeds: Feeds, wh: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild every model from the raw feeds; staged models are views, the rest tables."""
-    built = {}
-    built.update(stream_pipeline(feeds, wh))
-    built.update(conversions_pipeline(feeds, wh))
-    built.update(blocks_pipeline(feeds, wh))
-    built.update(staged_views(built))
-    return built
+def feeds_state(spark: SparkSession, data_dir: str) -> str:
+    """A text that changes when files of the feeds are added, removed or rewritten."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.parquet" for name in (tables.LANDED_LINES, tables.BLOCK_FILES)]
+    found = files_in(spark, *paths).agg(
+        F.count("*"), F.sum("length"), F.max(F.unix_micros("modificationTime")), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return " ".join(map(str, found.first()))
+
+
+def refreshed(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse over the feeds in ``data_dir``, rebuilt first if they changed since the last refresh."""
+    wh, state = Warehouse.of_feeds(spark, data_dir, root), feeds_state(spark, data_dir)
+    if wh.released().get("model_counts", ("", ""))[1] != state:
+        full_refresh(Feeds.from_folder(spark, data_dir), wh, state)
+    return wh
+
+
+def newest_transactions(wh: Warehouse) -> DataFrame:
+    """The published transactions of the newest range of sequences; the other ranges are not read."""
+    txs = wh.table("projected_block_transactions")
+    newest = greatest_partition(txs, BUCKET)
+    return txs if newest is None else txs.where(F.col(BUCKET) == newest)
 
 
 def model_counts(models: dict[str, DataFrame]) -> DataFrame:
-    """One row per refreshed model with its row count, in one union of counts."""
-    parts = [models[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows")
-             for name, _ in REFRESH_MODELS]
+    """One row per model with its row count, in one union of counts."""
+    parts = [rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("model"), "rows") for name, rows in models.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def refresh_and_test(feeds: Feeds, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Full refresh, then the data tests over the built models (stored as a table)."""
-    models = full_refresh(feeds, wh)
-    tests = wh.write(run_data_tests(models), "data_test_results")
-    failed = tests.filter(~F.col("passed")).count()
-    if failed:
-        log.warning("%d data tests failed", failed)
-    return model_counts(models), tests

@@ -1,19 +1,28 @@
-"""Where published tables live, and how models are materialised.
+"""Where tables live, and how they are published.
 
 Tables are Parquet folders under one root on a shared file system.  Jobs take
 the root from the session (``spark.checkpoint.dir``, the folder the cluster
-shares between executors) unless the caller passes one, and each run writes
-under its own fresh subfolder.
+shares between executors) unless the caller passes one.
+
+Readers find published tables by name in the session's catalog.  A new version
+is written beside the old one, and the names are switched once every table of
+the run is complete, so nobody reads half a table or tables of different runs.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextblock.functions.time import utc_now
+from nextblock.plans.upsert import holds_data
+
+DATABASE = "nextblock"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder: ``spark.checkpoint.dir`` or the context's checkpoint dir.
@@ -32,12 +41,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def files_in(spark: SparkSession, *paths: str) -> DataFrame:
+    """``path``, ``modificationTime`` and ``length`` of all files in some folders.  No file is opened."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select(
+        "path", "modificationTime", "length")
+
+
 class Warehouse:
     """A folder of named Parquet tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str = DATABASE):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        self._staged: dict[str, str] = {}
+        self._current: dict[str, tuple[str, str]] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, root: str | None = None) -> "Warehouse":
@@ -45,6 +63,11 @@ class Warehouse:
         base = root or shared_root(spark)
         return cls(spark, f"{base}/nextblock/{job}-{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def of_feeds(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
+        """The lasting tables over the feeds in ``data_dir``, in ``root`` or in a folder of their own under the shared root."""
+        return cls(spark, root or f"{shared_root(spark)}/nextblock/tables-{crc32(data_dir.rstrip('/').encode()):08x}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -56,6 +79,16 @@ class Warehouse:
         w.parquet(self.path(name))
         return self.read(name, df.schema)
 
+    def append(self, df: DataFrame, name: str, partition_by: list[str]) -> DataFrame:
+        """Add the rows of one run to the lasting table ``name`` and return the table.
+
+        They take the place of earlier rows in the same partitions, so a run
+        that is repeated adds nothing twice.
+        """
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(self.path(name))
+        self._keep_schema(df, self.path(name))
+        return self.read(name, df.schema)
+
     def read(self, name: str, schema=None) -> DataFrame:
         """Table ``name``; pass the schema to read a table that may hold no file."""
         r = self.spark.read
@@ -69,6 +102,58 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(conf).exists(p)
 
+    def _keep_schema(self, df: DataFrame, path: str) -> None:
+        """Partitioned writes without rows leave no file; add an empty one, so that the table has columns."""
+        if not holds_data(self.spark, path):
+            self.spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
+
+    # Published tables ----------------------------------------------------
+
+    def stage(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        """Write the next version of the published table ``name``; readers see it after ``release``.
+
+        Earlier versions stay, as queries may still read them.
+        """
+        path = self.path(f"published/{name}/{uuid.uuid4().hex[:12]}")
+        df.write.partitionBy(*partition_by or []).parquet(path)
+        self._keep_schema(df, path)
+        self._staged[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def release(self, source: str = "") -> None:
+        """Make all staged tables current, at once.  ``source`` tells what they were built from."""
+        rows = self.spark.createDataFrame([(name, path, source) for name, path in self._staged.items()], "name string, path string, source string")
+        rows.coalesce(1).withColumn("released_at", utc_now()).write.mode("append").parquet(self.path("releases"))
+        self._staged, self._current = {}, {}
+        self.register()
+
+    def released(self) -> dict[str, tuple[str, str]]:
+        """Path and source of the current version of every published table.
+
+        Looked up once, so that all tables read through one object belong together.
+        """
+        if not self._current and self.exists("releases"):
+            newest = self.read("releases").groupBy("name").agg(F.max_by(F.struct("path", "source"), "released_at").alias("v"))
+            self._current = {r.name: (r.v.path, r.v.source) for r in newest.collect()}
+        return self._current
+
+    def register(self) -> None:
+        """Give the current versions their names in the catalog (``nextblock.<table>``), for every session that shares it."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.path('catalog')}'")
+        for name, (path, _) in self.released().items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{path}`")
+
+    def table(self, name: str) -> DataFrame:
+        """The current version of a published table."""
+        return self.spark.read.parquet(self.released()[name][0])
+
+
+def greatest_partition(table: DataFrame, column: str) -> int | None:
+    """The greatest value of a whole-number partition column, from the names of the table's files; None without any."""
+    names = (part for path in table.inputFiles() for part in path.split("/") if part.startswith(f"{column}="))
+    values = {name.split("=", 1)[1] for name in names}
+    return max((int(v) for v in values if v.lstrip("-").isdigit()), default=None)
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a temporary view (staged models are views)."""

@@ -91,38 +91,55 @@ def parsed_records(landed: DataFrame) -> DataFrame:
     )
 
 
-def load_stream_events(landed: DataFrame) -> DataFrame:
-    """The raw stream-events table: one row per parseable line under ``stream/``.
+LOADED, REJECTED = "loaded", "rejected"
+
+
+def _outcome(rejected: Column) -> Column:
+    return F.when(rejected, REJECTED).otherwise(LOADED).alias("outcome")
+
+
+def _typed_lines(landed: DataFrame, prefix: str, fields: list[Column]) -> DataFrame:
+    """Lines under ``prefix`` that are not blank, with typed ``fields``; those that are not JSON keep their text."""
+    lines = parse_lines(under_prefix(landed, prefix)).where(~F.col("blank"))
+    rejected = F.col("record").isNull()
+    return lines.select(F.col("loaded_at").alias("ingested_at"), "source_file", "line_no", *fields, F.col("record").alias("raw"),
+                        _outcome(rejected), F.when(rejected, F.col("text")).alias("text"))
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The records that loaded, without the columns about rejection."""
+    return records.where(F.col("outcome") == LOADED).drop("outcome", "text")
+
+
+def stream_records(landed: DataFrame) -> DataFrame:
+    """All records under ``stream/``, those that load and those that are rejected.
 
     ``index_pos``, ``sequence`` and ``delta`` come from
-    ``payload["projected-block-transactions"]``; other message kinds load with
+    ``payload["projected-block-transactions"]``; other message kinds have
     NULLs.  ``ingested_at`` is the load time.
     """
-    rec = parsed_records(under_prefix(landed, STREAM_PREFIX))
     p = key_path("payload", DELTA_KIND)
-    return rec.select(
-        F.col("loaded_at").alias("ingested_at"),
-        "source_file",
-        "line_no",
+    return _typed_lines(landed, STREAM_PREFIX, [
         vget_long("record", p + ".index").alias("index_pos"),
         vget_long("record", p + ".sequence").alias("sequence"),
         vget("record", p + ".delta").alias("delta"),
-        F.col("record").alias("raw"),
-    )
+    ])
+
+
+def load_stream_events(landed: DataFrame) -> DataFrame:
+    """The raw stream-events table: one row per parseable line under ``stream/``."""
+    return accepted(stream_records(landed))
+
+
+def conversion_records(landed: DataFrame) -> DataFrame:
+    """All records under ``conversions/``, those that load and those that are rejected."""
+    base = key_path("payload", "conversions")
+    return _typed_lines(landed, CONVERSIONS_PREFIX, [vget_long("record", f"{base}[\"{key}\"]").alias(col) for col, key in RATE_FIELDS])
 
 
 def load_conversions(landed: DataFrame) -> DataFrame:
     """The raw conversions table: one row per parseable line under ``conversions/``."""
-    rec = parsed_records(under_prefix(landed, CONVERSIONS_PREFIX))
-    base = key_path("payload", "conversions")
-    rates = [vget_long("record", f"{base}[\"{key}\"]").alias(col) for col, key in RATE_FIELDS]
-    return rec.select(
-        F.col("loaded_at").alias("ingested_at"),
-        "source_file",
-        "line_no",
-        *rates,
-        F.col("record").alias("raw"),
-    )
+    return accepted(conversion_records(landed))
 
 
 def parse_block_bodies(files: DataFrame) -> DataFrame:
@@ -130,29 +147,28 @@ def parse_block_bodies(files: DataFrame) -> DataFrame:
     return compute_once(files, "body_json", parse_json("body"))
 
 
+def _elements(parsed: DataFrame, *columns) -> DataFrame:
+    """One row per block object: an array gives its elements, a bare value itself, ``[]`` nothing, a bad body one NULL."""
+    elements = F.coalesce(vget_array("body_json"), F.array(F.col("body_json")))
+    return parsed.select("source_file", "landed_at", "loaded_at", *columns, F.explode(elements).alias("element"))
+
+
 def block_elements(files: DataFrame) -> DataFrame:
-    """One row per block object of each parseable file load: ``element`` VARIANT.
+    """One row per block object of each parseable file load: ``element`` VARIANT."""
+    return _elements(parse_block_bodies(files).filter(F.col("body_json").isNotNull()))
 
-    A top-level array gives its elements, a bare value gives itself, ``[]`` gives
-    nothing.
-    """
-    parsed = parse_block_bodies(files).filter(F.col("body_json").isNotNull())
-    elements = F.coalesce(vget_array("body_json"), F.array(F.col("body_json")))
-    return parsed.select(
-        "source_file", "landed_at", "loaded_at", F.explode(elements).alias("element")
-    )
+
+def block_records(files: DataFrame) -> DataFrame:
+    """All block objects with 13 typed fields, and one rejected record per body that is not JSON."""
+    rejected = F.col("body_json").isNull()
+    el = _elements(parse_block_bodies(files), _outcome(rejected), F.when(rejected, F.col("body")).alias("text"))
+    fields = [_DECODERS[kind]("element", key_path(key)).alias(col) for col, key, kind in BLOCK_FIELDS]
+    return el.select(F.col("loaded_at").alias("ingested_at"), "source_file", *fields, F.col("element").alias("raw"), "outcome", "text")
 
 
 def load_blocks(files: DataFrame) -> DataFrame:
-    """The raw blocks table: one row per block object per file load, 13 typed fields."""
-    el = block_elements(files)
-    fields = [_DECODERS[kind]("element", key_path(key)).alias(col) for col, key, kind in BLOCK_FIELDS]
-    return el.select(
-        F.col("loaded_at").alias("ingested_at"),
-        "source_file",
-        *fields,
-        F.col("element").alias("raw"),
-    )
+    """The raw blocks table: one row per block object per file load."""
+    return accepted(block_records(files))
 
 
 def quarantine(landed: DataFrame | None, block_files: DataFrame | None) -> DataFrame:
