@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nextblock.functions.json import parse_json, vget_array
 from nextblock.operators import blocks as blk
 from nextblock.operators import dashboard as dash
 from nextblock.operators import dedup, events, facts, history, landing, polls, quality, rates
@@ -22,7 +23,7 @@ from nextblock.plans import pipeline
 from nextblock.plans.history import next_block_history as build_history
 from nextblock.plans.models import Feeds
 from nextblock.plans.warehouse import Warehouse
-from nextblock.sources import landed, tables
+from nextblock.sources import files, landed, tables
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -393,19 +394,15 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_snapshot_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite each poll's block list as a JSON-array file in a folder of the poll's UTC date.
+    """Write each poll's block list as the JSON file ``block_date=<date>/blocks_<HHMMSS>.json``.
 
-    Files land under ``block_date=<date>/snapshot=blocks_<HHMMSS>.json/``; the
-    result lists what was written, read back from the archive.
+    The result lists the files of the archive with the number of blocks read back from each.
     """
-    arch = blk.snapshot_archive(tables.block_files(spark, data_dir), tables.tip_polls(spark, data_dir))
     wh = Warehouse.for_run(spark, "block_snapshot_archive")
-    path = wh.path("batch")
-    (arch.select("block_date", "snapshot", F.col("blocks_json").alias("value"))
-     .repartition("block_date", "snapshot").write.mode("overwrite")
-     .partitionBy("block_date", "snapshot").text(path))
-    back = spark.read.text(path)
-    return back.select("block_date", "snapshot", F.size(F.from_json("value", "array<string>")).alias("blocks"))
+    lists = wh.write(blk.snapshot_archive(tables.block_files(spark, data_dir), tables.tip_polls(spark, data_dir)), "lists")
+    files.write_named_files(lists.select("file", F.col("blocks_json").alias("value")), wh.path("batch"))
+    back = files.read_block_files(spark, wh.root, "batch")
+    return back.select(F.col("source_file").alias("file"), F.size(vget_array(parse_json("body"))).alias("blocks"))
 
 
 # Analyst SQL -------------------------------------------------------------

@@ -18,8 +18,9 @@ from nextblock.operators.quality import ObservedTests
 from nextblock.plans.incremental import sequence_bucket
 from nextblock.plans.models import Feeds
 from nextblock.plans.upsert import BUCKET
-from nextblock.plans.warehouse import Warehouse, files_in, greatest_partition, load_date, publish_view
+from nextblock.plans.warehouse import Warehouse, greatest_partition, load_date, publish_view
 from nextblock.sources import landed, tables
+from nextblock.sources.files import files_in
 
 log = logging.getLogger(__name__)
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from nextblock.functions.time import utc_now
 from nextblock.plans.upsert import holds_data
+from nextblock.sources.files import folder_exists
 
 DATABASE = "nextblock"
 
@@ -41,12 +42,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def files_in(spark: SparkSession, *paths: str) -> DataFrame:
-    """``path``, ``modificationTime`` and ``length`` of all files in some folders.  No file is opened."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths)).select(
-        "path", "modificationTime", "length")
-
-
 class Warehouse:
     """A folder of named Parquet tables."""
 
@@ -97,10 +92,7 @@ class Warehouse:
         return r.parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        return p.getFileSystem(conf).exists(p)
+        return folder_exists(self.spark, self.path(name))
 
     def _keep_schema(self, df: DataFrame, path: str) -> None:
         """Partitioned writes without rows leave no file; add an empty one, so that the table has columns."""
