@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from nextblock.operators import dedup
 from nextblock.operators.events import full_list, list_entries
 from nextblock.operators.facts import decode_entries, delta_entries
+from nextblock.operators.history import projection_vs_mined
 from nextblock.operators.ordered import previous_in_group, running
 from nextblock.operators.transactions import event_time
 from nextblock.plans.warehouse import Warehouse
@@ -23,8 +24,9 @@ CHUNK = 4096  # sequences
 NO_LIST = -(1 << 63)  # epoch of the messages before the first full list
 
 # Sums of decimals leave nothing behind when a transaction goes, unlike sums of doubles.
+# What such a decimal cannot hold of a value is summed up beside it.
 EXACT = "decimal(28,12)"
-MEASURES = ["txs", "fee", "vsize", "rate", "rates"]
+MEASURES = ["txs", "fee", "vsize", "vsize_rest", "rate", "rate_rest", "rates"]
 
 
 def _chunk() -> Column:
@@ -32,42 +34,130 @@ def _chunk() -> Column:
 
 
 def _states(events: DataFrame, epochs: DataFrame) -> DataFrame:
-    """What each transaction adds to the block after each message that names it; nothing once it is removed."""
+    """Each transaction after each message that names it: whether it is in the block, and its values."""
     columns = ["sequence", "tx_index", "txid", "fee", "vsize", "fee_rate"]
     listed = list_entries(events.select("sequence", F.col("full_list").alias("lst")), ["sequence"]).select(*columns, F.lit(0).alias("rank"))
     rank = F.when(F.col("event_type") == "added", 1).when(F.col("event_type") == "changed", 2).otherwise(3)
     changed = decode_entries(delta_entries(events.select("sequence", "delta"), keep=["sequence"])).select(*columns, rank.alias("rank"))
     last = F.max_by(F.struct("rank", "fee", "vsize", "fee_rate"), F.struct("rank", "tx_index")).alias("s")
     states = listed.unionByName(changed).where("txid IS NOT NULL").join(epochs, "sequence").groupBy("sequence", "epoch", "txid").agg(last)
+    return states.select("sequence", "epoch", "txid", (F.col("s.rank") < 3).alias("present"), "s.fee", "s.vsize", "s.fee_rate")
 
-    def if_present(value: Column) -> Column:
-        return F.when(F.col("s.rank") < 3, value)
 
-    values = {
-        "txs": F.lit(1).cast("bigint"), "fee": F.col("s.fee"), "vsize": F.col("s.vsize").try_cast(EXACT),
-        "rate": F.col("s.fee_rate").try_cast(EXACT), "rates": F.col("s.fee_rate").try_cast(EXACT).isNotNull().cast("bigint"),
-    }
-    return states.select("sequence", "epoch", "txid", *[F.coalesce(if_present(v), F.lit(0)).alias(name) for name, v in values.items()])
+def _amounts(states: DataFrame) -> DataFrame:
+    """What each transaction adds to the block; nothing once it is removed."""
+    def parts(name: str, value: Column) -> dict[str, Column]:
+        exact = F.coalesce(value.try_cast(EXACT), F.lit(0).cast(EXACT))
+        finite = F.when(F.abs(value) < float("inf"), value)
+        return {name: exact, f"{name}_rest": finite - exact.cast("double")}
 
+    values = {"txs": F.lit(1).cast("bigint"), "fee": F.col("fee"), **parts("vsize", F.col("vsize")), **parts("rate", F.col("fee_rate")),
+              "rates": (F.abs("fee_rate") < float("inf")).cast("bigint")}
+    return states.select("sequence", "epoch", "txid", *[F.coalesce(F.when(F.col("present"), v), F.lit(0)).alias(name) for name, v in values.items()])
 
-def next_block_history(raw_events: DataFrame, wh: Warehouse, index: int = 0) -> DataFrame:
-    """Size and fee rate of the projected block ``index`` after every deduplicated message, written to ``wh``.
 
-    Sizes and fee rates of 10^16 or more cannot be real and count as missing.
-    """
+def _replayed(raw_events: DataFrame, wh: Warehouse, index: int) -> tuple[DataFrame, DataFrame]:
+    """The messages about projected block ``index`` with the full list each builds on (``epoch``), and the transactions' states."""
     staged = dedup.stage_stream_events(raw_events).where(F.col("index_pos") == index).select(
         "sequence", *dedup.STREAM_ORDER, "delta", event_time("raw").alias("received_at"), full_list().alias("full_list"))
     events = wh.write(dedup.latest_per_key(staged, ["sequence"], dedup.STREAM_ORDER, ["received_at", "delta", "full_list"]), "next_block_events")
-
     starts = events.select("sequence", "received_at", F.when(F.col("full_list").isNotNull(), F.col("sequence")).alias("epoch"))
     points = wh.write(running(starts, [], ["sequence"], ["epoch"], _chunk(), F.max).fillna(NO_LIST, "epoch"), "next_block_epochs")
+    return points, wh.write(_states(events, points.select("sequence", "epoch")), "next_block_states")
 
-    states = wh.write(_states(events, points.select("sequence", "epoch")), "next_block_states")
-    moved = previous_in_group(states, ["epoch", "txid"], ["sequence"], MEASURES, _chunk())
+
+def next_block_history(raw_events: DataFrame, wh: Warehouse, index: int = 0) -> DataFrame:
+    """Size and fee rate of the projected block ``index`` after every deduplicated message, written to ``wh``."""
+    return _history(*_replayed(raw_events, wh, index), wh)
+
+
+def _history(points: DataFrame, states: DataFrame, wh: Warehouse) -> DataFrame:
+    moved = previous_in_group(_amounts(states), ["epoch", "txid"], ["sequence"], MEASURES, _chunk())
     changes = moved.groupBy("sequence").agg(*[F.sum(F.col(m) - F.coalesce(f"prev_{m}", F.lit(0))).alias(m) for m in MEASURES])
     steps = wh.write(points.join(changes, "sequence", "left").fillna(0, MEASURES), "next_block_changes")
     history = running(steps, ["epoch"], ["sequence"], MEASURES, _chunk()).select(
         "sequence", "received_at", F.col("txs").alias("tx_count"), F.col("fee").alias("total_fee"),
-        F.col("vsize").cast("double").alias("total_vsize"),
-        (F.col("rate").cast("double") / F.nullif(F.col("rates"), F.lit(0))).alias("avg_fee_rate"))
+        (F.col("vsize").cast("double") + F.col("vsize_rest")).alias("total_vsize"),
+        ((F.col("rate").cast("double") + F.col("rate_rest")) / F.nullif(F.col("rates"), F.lit(0))).alias("avg_fee_rate"))
     return wh.write(history, "next_block_history")
+
+
+def _spans(points: DataFrame, states: DataFrame) -> DataFrame:
+    """How long each state of a transaction in the block held: up to the sequence ``until``, NULL while it lasts.
+
+    ``starts`` marks states of transactions that were not in the block before,
+    ``ends`` those after which they no longer were.
+    """
+    epochs = points.select("epoch").distinct()
+    chained = previous_in_group(epochs, [], ["epoch"], ["epoch"], F.floor(F.col("epoch") / CHUNK))
+    following = chained.select(F.col("prev_epoch").alias("epoch"), F.col("epoch").alias("next_epoch"))
+    rows = states.join(following, "epoch", "left")
+    # Seen backwards, the state that follows is the one before.
+    back = rows.withColumn("back", -F.col("sequence"))
+    met = previous_in_group(back, ["txid"], ["back"], ["sequence", "epoch", "present"], F.floor(F.col("back") / CHUNK)).drop("back")
+    same_list = F.col("prev_epoch").eqNullSafe(F.col("epoch"))
+    until = F.when(same_list, F.col("prev_sequence")).otherwise(F.col("next_epoch"))
+    goes_on = F.coalesce(F.col("prev_present") & (F.col("prev_sequence") == until), F.lit(False))
+    spans = met.where("present").select("txid", "sequence", "fee", "vsize", "fee_rate", until.alias("until"), (until.isNotNull() & ~goes_on).alias("ends"))
+    before = previous_in_group(spans, ["txid"], ["sequence"], ["until", "ends"], _chunk())
+    began = ~F.coalesce((F.col("prev_until") == F.col("sequence")) & ~F.col("prev_ends"), F.lit(False))
+    return before.select(*spans.columns, began.alias("starts"))
+
+
+def next_block_stays(raw_events: DataFrame, wh: Warehouse, index: int = 0) -> DataFrame:
+    """Every stay of every transaction in the projected block ``index``, written to ``wh``.
+
+    A transaction is in the block from ``from_sequence`` up to, and not with,
+    ``to_sequence``.  A full list that still holds it continues its stay.  The
+    fee, size and fee rate are the last ones of the stay.
+    """
+    points, states = _replayed(raw_events, wh, index)
+    spans = wh.write(_spans(points, states).withColumn("stay", F.col("starts").cast("bigint")), "next_block_spans")
+    numbered = running(spans, ["txid"], ["sequence"], ["stay"], _chunk())
+    last = F.max_by(F.struct("fee", "vsize", "fee_rate"), "sequence").alias("last")
+    stays = numbered.groupBy("txid", "stay").agg(F.min("sequence").alias("from_sequence"), F.max(F.when(F.col("ends"), F.col("until"))).alias("to_sequence"), last)
+    times = points.select("sequence", "received_at")
+    entered = times.toDF("from_sequence", "entered_at")
+    left = times.toDF("to_sequence", "left_at")
+    return wh.write(stays.join(entered, "from_sequence").join(left, "to_sequence", "left").select(
+        "txid", "from_sequence", "to_sequence", "entered_at", "left_at", "last.*"), "next_block_stays")
+
+
+def _numbered(sequences: DataFrame) -> DataFrame:
+    """Distinct sequences with their place in ascending order, from 1."""
+    return running(sequences.withColumn("place", F.lit(1).cast("bigint")), [], ["sequence"], ["place"], _chunk())
+
+
+def block_fee_levels(raw_events: DataFrame, blocks: DataFrame, wh: Warehouse) -> DataFrame:
+    """For every mined block, the fee rates in the projected next block at its time.
+
+    A level of 10% is the least rate that a tenth of the transactions pay at
+    most.  Each state of a transaction meets the blocks mined while it held,
+    found by their places in order, so nothing is compared that doesn't match.
+    """
+    points, states = _replayed(raw_events, wh, 0)
+    mined = wh.write(projection_vs_mined(blocks, _history(points, states, wh)).select("block_id", "height", "block_time", "projected_sequence"), "projections")
+    moments = wh.write(_numbered(mined.where("projected_sequence IS NOT NULL").select(F.col("projected_sequence").alias("sequence")).distinct()), "moments")
+    spans = wh.write(_spans(points, states).where("fee_rate IS NOT NULL").select(
+        (F.col("sequence") - 1).alias("before"), (F.col("until") - 1).alias("last"), "fee_rate"), "rate_spans")
+
+    # The number of moments up to each sequence where a span begins or ends.
+    asked = spans.select(F.explode(F.array("before", "last")).alias("sequence")).where("sequence IS NOT NULL").distinct()
+    line = moments.unionByName(asked.withColumn("place", F.lit(None).cast("bigint"))).groupBy("sequence").agg(F.max("place").alias("place"))
+    upto = wh.write(running(line, [], ["sequence"], ["place"], _chunk(), F.max), "moments_upto")
+    first, last = upto.toDF("before", "first"), upto.toDF("last", "final")
+    everything = moments.select(F.max("place")).scalar()
+    met = spans.join(first, "before").join(last, "last", "left").select(
+        "fee_rate", (F.coalesce("first", F.lit(0)) + 1).alias("first"),
+        F.when(F.col("last").isNull(), everything).otherwise(F.coalesce("final", F.lit(0))).alias("final")).where("first <= final")
+    rates = met.select("fee_rate", F.explode(F.sequence("first", "final")).alias("place")).groupBy("place").agg(F.sort_array(F.collect_list("fee_rate")).alias("rates"))
+
+    def level(percent: int) -> Column:
+        return F.get("rates", F.floor((F.size("rates") * percent + 99) / 100).cast("int") - 1)
+
+    levels = rates.join(moments, "place").select(
+        F.col("sequence").alias("projected_sequence"), F.size("rates").cast("bigint").alias("priced"), F.get("rates", F.lit(0)).alias("lowest_fee_rate"),
+        level(10).alias("p10_fee_rate"), level(50).alias("median_fee_rate"), level(90).alias("p90_fee_rate"))
+    return wh.write(mined.join(levels, "projected_sequence", "left").select(
+        "block_id", "height", "block_time", "projected_sequence", F.coalesce("priced", F.lit(0).cast("bigint")).alias("priced"),
+        "lowest_fee_rate", "p10_fee_rate", "median_fee_rate", "p90_fee_rate"), "block_fee_levels")

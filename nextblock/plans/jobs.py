@@ -20,6 +20,7 @@ from nextblock.operators import dashboard as dash
 from nextblock.operators import dedup, events, facts, history, landing, polls, quality, rates
 from nextblock.operators import transactions as tx
 from nextblock.plans import pipeline
+from nextblock.plans import history as replay
 from nextblock.plans.history import next_block_history as build_history
 from nextblock.plans.models import Feeds
 from nextblock.plans.warehouse import Warehouse
@@ -312,6 +313,17 @@ def projection_vs_mined(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.projection_vs_mined(wh.write(f.block_facts, "block_facts"), build_history(f.raw_stream_events, wh))
 
 
+def next_block_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each transaction entered and left the projected next block."""
+    return replay.next_block_stays(_feeds(spark, data_dir).raw_stream_events, Warehouse.for_run(spark, "next_block_stays"))
+
+
+def block_fee_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a transaction had to pay to be in the projected next block when each block was mined."""
+    f = _feeds(spark, data_dir)
+    return replay.block_fee_levels(f.raw_stream_events, f.block_facts, Warehouse.for_run(spark, "block_fee_levels"))
+
+
 def publish_hourly_history(wh: Warehouse, raw_events: DataFrame) -> DataFrame:
     """Publish the projected block's history, and the hourly table over it and the published blocks and rates."""
     projected = wh.stage(build_history(raw_events, Warehouse.for_run(wh.spark, "next_block_history")), "next_block_history")

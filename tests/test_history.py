@@ -31,7 +31,7 @@ def _messages(rng, n):
         yield sequence, start + timedelta(seconds=sequence), body
 
 
-def _replay(messages):
+def _replay(messages, sets=None):
     block, out = {}, {}
     number = lambda x: x if isinstance(x, (int, float)) else None
     for sequence, at, body in sorted(messages, key=lambda m: m[0]):
@@ -43,6 +43,8 @@ def _replay(messages):
                 block[t[0]] = t
         for txid in delta.get("removed", []):
             block.pop(txid, None)
+        if sets is not None:
+            sets[sequence] = dict(block)
         fees, sizes, rates = ([number(t[i]) for t in block.values() if number(t[i]) is not None] for i in (1, 2, 4))
         out[sequence] = (at, len(block), sum(int(f + 0.5) for f in fees), sum(sizes), sum(rates) / len(rates) if rates else None)
     return out
@@ -62,6 +64,49 @@ def test_history_equals_a_replay(spark, tmp_path, monkeypatch, chunk):
         assert got[sequence][3:] == pytest.approx(row[3:], abs=1e-9)
 
 
+def _raw(spark, messages):
+    lines = [json.dumps({"ts": at.isoformat() + "+00:00", "payload": {landed.DELTA_KIND: body}}) for _, at, body in messages]
+    return landed.load_stream_events(landed_rows(spark, lines, ts("2026-02-03T00:00:00")))
+
+
+@pytest.mark.parametrize("chunk", [7, 4096])
+def test_stays_and_fee_levels_equal_a_replay(spark, tmp_path, monkeypatch, chunk):
+    monkeypatch.setattr(build, "CHUNK", chunk)
+    messages = list(_messages(random.Random(8), 60))
+    sets, at = {}, {sequence: when for sequence, when, _ in messages}
+    _replay(messages, sets)
+    number = lambda x: x if isinstance(x, (int, float)) else None
+
+    stays, inside = [], {}
+    for sequence, block in [*sorted(sets.items()), (None, {})]:
+        for txid in set(inside) - set(block):
+            stays.append((txid, inside[txid][0], sequence, at[inside[txid][0]], at.get(sequence), *inside.pop(txid)[1]))
+        for txid, t in block.items():
+            inside[txid] = (inside.get(txid, (sequence,))[0], (None if number(t[1]) is None else int(t[1] + 0.5), number(t[2]), number(t[4])))
+    got = build.next_block_stays(_raw(spark, messages), Warehouse(spark, str(tmp_path / "stays")))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(stays, key=str)
+
+    start = datetime(2026, 2, 2)
+    blocks = spark.createDataFrame([(f"b{i}", i, start + timedelta(seconds=5 * i - 20.5), 1, 4) for i in range(50)], BLOCKS)
+    levels = build.block_fee_levels(_raw(spark, messages), blocks, Warehouse(spark, str(tmp_path / "levels")))
+    expected = []
+    for i in range(50):
+        seen = [s for s in sets if s <= 5 * i - 20.5]
+        rates = sorted(number(t[4]) for t in sets[max(seen)].values() if number(t[4]) is not None) if seen else []
+        least = lambda percent: next((r for k, r in enumerate(rates, 1) if 100 * k >= percent * len(rates)), None)
+        expected.append((f"b{i}", i, start + timedelta(seconds=5 * i - 20.5), max(seen, default=None), len(rates), least(0), least(10), least(50), least(90)))
+    assert sorted(map(tuple, levels.collect()), key=lambda r: r[1]) == expected
+
+
+def test_values_of_any_size_count(spark, tmp_path):
+    def message(sequence, delta):
+        return sequence, datetime(2026, 2, 2), {"index": 0, "sequence": sequence, "delta": delta}
+
+    messages = [message(1, {"added": [["a", 1, 3e20, 1, 2e-15, 0, 0], ["b", 1, 0.25, 1, 4e-15, 0, 0]]}), message(2, {"removed": ["a"]})]
+    rows = sorted(build.next_block_history(_raw(spark, messages), Warehouse(spark, str(tmp_path))).collect())
+    assert [(r.total_vsize, r.avg_fee_rate) for r in rows] == [(3e20, pytest.approx(3e-15)), (0.25, pytest.approx(4e-15))]
+
+
 HISTORY = "sequence bigint, received_at timestamp_ntz, tx_count bigint, total_fee bigint, total_vsize double, avg_fee_rate double"
 BLOCKS = "block_id string, height bigint, block_time timestamp_ntz, tx_count bigint, weight bigint"
 
