@@ -132,7 +132,8 @@ def feeds_state(spark: SparkSession, data_dir: str) -> str:
 def refreshed(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
     """The warehouse over the feeds in ``data_dir``, rebuilt first if they changed since the last refresh."""
     wh, state = Warehouse.of_feeds(spark, data_dir, root), feeds_state(spark, data_dir)
-    if wh.released().get("model_counts", ("", ""))[1] != state:
+    last = wh.released().get("model_counts")
+    if last is None or last.source != state:
         full_refresh(Feeds.from_folder(spark, data_dir), wh, state)
     return wh
 

@@ -15,7 +15,7 @@ import tempfile
 import uuid
 from zlib import crc32
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nextblock.functions.time import utc_now
@@ -49,8 +49,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.database = database
-        self._staged: dict[str, str] = {}
-        self._current: dict[str, tuple[str, str]] = {}
+        self._staged: dict[str, tuple[str, str | None]] = {}
+        self._current: dict[str, Row] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, job: str, root: str | None = None) -> "Warehouse":
@@ -109,35 +109,47 @@ class Warehouse:
         path = self.path(f"published/{name}/{uuid.uuid4().hex[:12]}")
         df.write.partitionBy(*partition_by or []).parquet(path)
         self._keep_schema(df, path)
-        self._staged[name] = path
+        self._staged[name] = path, None
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def stage_in_place(self, name: str, path: str, required: str) -> None:
+        """Publish with the next ``release`` a table that is kept up to date part by part in one folder.
+
+        Rows without a value in ``required`` don't count.  A reader that starts
+        during an update may miss the parts that are being replaced.
+        """
+        self._staged[name] = path, required
+
     def release(self, source: str = "") -> None:
         """Make all staged tables current, at once.  ``source`` tells what they were built from."""
-        rows = self.spark.createDataFrame([(name, path, source) for name, path in self._staged.items()], "name string, path string, source string")
+        rows = self.spark.createDataFrame([(name, path, required, source) for name, (path, required) in self._staged.items()],
+                                          "name string, path string, required string, source string")
         rows.coalesce(1).withColumn("released_at", utc_now()).write.mode("append").parquet(self.path("releases"))
         self._staged, self._current = {}, {}
         self.register()
 
-    def released(self) -> dict[str, tuple[str, str]]:
-        """Path and source of the current version of every published table.
+    def released(self) -> dict[str, Row]:
+        """``path``, ``required`` column and ``source`` of the current version of every published table.
 
         Looked up once, so that all tables read through one object belong together.
         """
         if not self._current and self.exists("releases"):
-            newest = self.read("releases").groupBy("name").agg(F.max_by(F.struct("path", "source"), "released_at").alias("v"))
-            self._current = {r.name: (r.v.path, r.v.source) for r in newest.collect()}
+            newest = self.read("releases").groupBy("name").agg(F.max_by(F.struct("path", "required", "source"), "released_at").alias("v"))
+            self._current = {r["name"]: r["v"] for r in newest.collect()}
         return self._current
 
     def register(self) -> None:
         """Give the current versions their names in the catalog (``nextblock.<table>``), for every session that shares it."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.path('catalog')}'")
-        for name, (path, _) in self.released().items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{path}`")
+        for name, v in self.released().items():
+            rows = f" WHERE {v.required} IS NOT NULL" if v.required else ""
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{name} AS SELECT * FROM parquet.`{v.path}`{rows}")
 
     def table(self, name: str) -> DataFrame:
         """The current version of a published table."""
-        return self.spark.read.parquet(self.released()[name][0])
+        v = self.released()[name]
+        rows = self.spark.read.parquet(v.path)
+        return rows.where(F.col(v.required).isNotNull()) if v.required else rows
 
 
 def greatest_partition(table: DataFrame, column: str) -> int | None:

@@ -47,7 +47,7 @@ def test_readers_see_whole_versions_of_all_tables_at_once(spark, wh):
     assert reader.table("test_tables.a").count() == 3 and Warehouse(reader, wh.root).table("b").count() == 3
     wh.release("second")
     assert reader.table("test_tables.a").count() == 9 and reader.table("test_tables.b").count() == 3
-    assert {name: source for name, (_, source) in wh.released().items()} == {"a": "second", "b": "first"}
+    assert {name: v.source for name, v in wh.released().items()} == {"a": "second", "b": "first"}
 
 
 def test_a_repeated_load_adds_nothing_and_one_write_keeps_rejects(spark, wh):
