@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from nextblock.llm.store import Scratch
 
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[A-Za-z/!?](?:[^<>"']|"[^"]*"|'[^']*')*>|<[A-Za-z/!?][^>]*(?:>|\Z)""", re.S)
+# A quote opens a value only after an equals sign; elsewhere it is a stray character of the tag.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[A-Za-z/!?](?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+(?:>|\Z)""", re.S)
 _NAME = re.compile(r"</?([A-Za-z][A-Za-z0-9:-]*)")
-_ATTRIBUTE = re.compile(r"""\s(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?(?=[\s/>])""", re.I)
+_ATTRIBUTE = re.compile(r"""\s(class|id|role|hidden|style)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?(?=[\s/>"'])""", re.I)
 
 # Elements whose content is not markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "svg", "math", "canvas"}
@@ -46,15 +47,27 @@ _BESIDE_WORDS = set(
     " contentinfo cookie cookies disclaimer disqus footer form header login menu modal nav navbar navigation newsletter notice"
     " notices notification popup promo promotion related replies reply respond search share sharing sidebar signup social sponsor"
     " sponsored subscribe toolbar widget".split())
+# Words for parts of the layout.  A wrapper may carry them for what it holds among others; adverts and comments have no such wrappers.
+_LAYOUT = {"banner", "footer", "form", "header", "login", "menu", "nav", "navbar", "navigation", "search", "sidebar", "toolbar", "widget"}
+# Class names that begin so tell about the page or the text: "no-sidebar", "long-form".
+_ABOUT = {"has", "is", "long", "no", "not", "short", "with", "without"}
+# Headers of these hold a title.
+_TEXTS = {"article", "entry", "post", "story"}
+
+
+def _beside_words(names: str) -> set[str]:
+    """Words for things beside the text in class names and ids."""
+    parts = [re.split(r"[^a-z]+", name) for name in names.split()]
+    return {w for p in parts if p[0] not in _ABOUT for w in _BESIDE_WORDS.intersection(p) if w != "header" or not _TEXTS.intersection(p)}
 
 
 @dataclass
 class _Element:
     name: str
     parent: int
-    label: str  # path of names with classes and ids
+    label: str  # name with classes and id, and a digest of the parent's label
     beside: bool  # by name
-    marked: bool  # by class, id or role
+    marked: set[str]  # words for things beside the text in class, id or role
     content: str = ""  # "article" or "main"
 
 
@@ -70,7 +83,7 @@ class Block:
 
 def parse(html: str) -> tuple[list[_Element], list[Block]]:
     """Elements and text blocks of a page, in order.  Unclosed and stray tags do no harm."""
-    elements = [_Element("", -1, "", False, False)]
+    elements = [_Element("", -1, "", False, set())]
     blocks: list[Block] = []
     parts: list[str] = []
     stack, links, linked, heading = [0], 0, 0, False
@@ -119,22 +132,36 @@ def parse(html: str) -> tuple[list[_Element], list[Block]]:
         while elements[stack[-1]].name in _ENDED_BY.get(name, ()):
             stack.pop()
         found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(tag[0])}
-        words = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}"))
+        words = _beside_words(f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}")
         content = name if name in ("article", "main") else "main" if "main" == found.get("role") else ""
         unseen = "hidden" in found or "display:none" in found.get("style", "").replace(" ", "")
         parent = stack[-1]
-        label = f"{elements[parent].label[-300:]}/{name}.{found.get('class', '')}#{found.get('id', '')}"
-        elements.append(_Element(name, parent, label, name in _BESIDE or unseen, bool(words & _BESIDE_WORDS), content))
-        if content and not words & _BESIDE_WORDS:
+        label = f"{xxhash.xxh3_64_hexdigest(elements[parent].label)}/{name}.{found.get('class', '')}#{found.get('id', '')}"
+        elements.append(_Element(name, parent, label, name in _BESIDE or unseen, words, content))
+        if content and not words:
             # What holds the article is not beside it, whatever its classes say.
             while parent > 0:
-                elements[parent].marked = False
+                elements[parent].marked = set()
                 parent = elements[parent].parent
         stack.append(len(elements) - 1)
     end_block()
     return elements, blocks
 
 
+def _unmark_text(elements: list[_Element], blocks: list[Block]) -> None:
+    """Take back layout marks of elements that hold most of the page's text: what they hold can't be beside it."""
+    hidden, held = [False] * len(elements), [0] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        hidden[i] = hidden[e.parent] or e.beside
+    for b in blocks:
+        held[b.element] += 0 if hidden[b.element] else len(b.text) - b.linked
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    for i, e in enumerate(elements):
+        if e.marked and e.marked <= _LAYOUT and 2 * held[i] > held[0]:
+            e.marked = set()
+
+
 def _token(place: str, text: str | None = None) -> int:
     """Even for an element, odd for a text in it."""
     if text is None:
@@ -161,6 +188,7 @@ def main_text(html: str, template: dict[int, bool]) -> str:
     the text, by their name or classes, don't count, nor do texts of the template.
     """
     elements, blocks = parse(html)
+    _unmark_text(elements, blocks)
     places = [_token(e.label) for e in elements]
     if not template:
         template = {place: n > 1 for place, n in Counter(places).items()}
@@ -168,9 +196,9 @@ def main_text(html: str, template: dict[int, bool]) -> str:
     slot, record, article = [0], [False], [0]
     for i, e in enumerate(elements[1:], 1):
         inside = content[e.parent]
-        header = e.name == "header" and bool(inside)  # an article's own header may hold its title
+        header = (e.name == "header" or e.marked == {"header"}) and bool(inside)  # an article's own header may hold its title
         in_header.append(in_header[e.parent] or header)
-        beside.append(beside[e.parent] or e.marked or (e.beside and not header))
+        beside.append(beside[e.parent] or (not header and (e.beside or bool(e.marked))))
         content.append("article" if "article" in (inside, e.content) else inside or e.content)
         repeats = template.get(places[i])
         slot.append(i if repeats is False else slot[e.parent])

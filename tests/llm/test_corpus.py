@@ -272,3 +272,20 @@ def test_main_text_beside_teaser_articles(spark):
     story = "The long story number {0} has many more words than all the others. It ends {0}, and nobody knows what comes after that."
     assert got == {99: story.format(7), **{i: story.format(i) for i in range(5)}, **{10 + i: f"Story {i} End {i}" for i in range(5)},
                    **{20 + i: f"Entry {i}0 of the day, told in full Entry {i}1 of the day, told in full" for i in range(5)}}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<body class='no-sidebar'><p>First {0}</p><p>Last {0}</p>", "First {0} Last {0}"),
+    ("<div class='with-sidebar'><p>First {0}</p></div>", "First {0}"),
+    ("<div class='sidebar-left'><p>All the text {0} stands here</p></div><p>By {0}</p>", "All the text {0} stands here By {0}"),
+    ("""<p class="a"">First {0}</p><p>Mid {0}</p><p class="b"">Last {0}</p>""", "First {0} Mid {0} Last {0}"),
+    ("<p title='a > b' class=x>First {0}</p><p title=\"it's\">Last {0}</p>", "First {0} Last {0}"),
+    ("<article><div class='entry-header'><h1>Title {0}</h1></div><div class='long-form'><p>Text {0}</p></div></article>", "Title {0} Text {0}"),
+    ("<article><p>Text {0}</p><section class='comments'><p>A comment {0} that is much longer than the text</p></section></article>", "Text {0}"),
+    ("<div>" * 150 + "<p>Deep {0}</p><div class=ad><p>Buy {0}</p></div>" + "</div>" * 150, "Deep {0}"),
+])
+@pytest.mark.parametrize("pages_of_site", [1, 6])
+def test_main_text_keeps_all_of_the_text(spark, html, text, pages_of_site):
+    rows = [(i, "http://made-up.example/", html.format(i)) for i in range(pages_of_site)]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: text.format(i) for i in range(pages_of_site)}
