@@ -23,6 +23,7 @@ from nextblock.operators import dedup, facts
 from nextblock.operators.quality import run_data_tests
 from nextblock.plans.upsert import BUCKET, KeyedTable
 from nextblock.plans.warehouse import Warehouse
+from nextblock.sources import landed
 
 # Sequences per bucket of the event, fact and summary tables.
 SEQUENCE_BUCKET = 4096
@@ -179,3 +180,15 @@ def backfill_events(events: KeyedTable, raw_backfill: DataFrame, facts_path: str
     n = events.upsert(batch, rule="latest")
     rebuild_sequence_buckets(events, facts_path, summary_path, batch.select(sequence_bucket().alias(BUCKET)))
     return n
+
+
+def backfill_misrouted(targets: IncrementalTargets, landed_lines: DataFrame, facts_path: str, summary_path: str) -> None:
+    """Merge deltas that landed under ``conversions/`` and rates that landed under ``stream/`` into the stored tables.
+
+    Facts and summaries of the sequences they touch are rebuilt.  A stored row
+    that was loaded later stays, so running this again changes nothing.
+    """
+    deltas = landed.accepted(landed.stream_records(landed_lines, landed.CONVERSIONS_PREFIX))
+    backfill_events(targets.events, deltas, facts_path, summary_path)
+    rates = landed.accepted(landed.conversion_records(landed_lines, landed.STREAM_PREFIX)).where("conversion_time IS NOT NULL")
+    merge_latest(targets.conversions, rates, dedup_conversions_batch)

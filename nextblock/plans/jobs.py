@@ -19,6 +19,7 @@ from nextblock.operators import blocks as blk
 from nextblock.operators import dashboard as dash
 from nextblock.operators import dedup, events, facts, history, landing, polls, quality, rates
 from nextblock.operators import transactions as tx
+from nextblock.plans import incremental as inc
 from nextblock.plans import pipeline
 from nextblock.plans import history as replay
 from nextblock.plans.history import next_block_history as build_history
@@ -389,6 +390,23 @@ def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.delivery_gaps(tables.ws_frames(spark, data_dir), tables.landed_lines(spark, data_dir))
 
 
+def frame_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every received frame and whether it was lost, kept, replaced or ignored."""
+    messages = Warehouse.for_run(spark, "frame_trace").write(landing.landed_messages(tables.landed_lines(spark, data_dir)), "messages")
+    return landing.frame_trace(tables.ws_frames(spark, data_dir), messages)
+
+
+def backfill_misrouted_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both deduplicated tables after records from the wrong folder were merged into them."""
+    f, wh = _feeds(spark, data_dir), Warehouse.for_run(spark, "backfill_misrouted_records")
+    targets = inc.IncrementalTargets.in_warehouse(wh)
+    facts_path, summary_path = wh.path("projected_block_transactions"), wh.path("projected_block_summary")
+    inc.backfill_events(targets.events, f.raw_stream_events, facts_path, summary_path)
+    inc.merge_latest(targets.conversions, f.raw_conversions.where("conversion_time IS NOT NULL"), inc.dedup_conversions_batch)
+    inc.backfill_misrouted(targets, f.landed, facts_path, summary_path)
+    return landing.with_origin(targets.events.rows(), targets.conversions.rows())
+
+
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.duplicate_deliveries(tables.landed_lines(spark, data_dir))
 

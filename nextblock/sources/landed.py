@@ -111,15 +111,15 @@ def accepted(records: DataFrame) -> DataFrame:
     return records.where(F.col("outcome") == LOADED).drop("outcome", "text")
 
 
-def stream_records(landed: DataFrame) -> DataFrame:
-    """All records under ``stream/``, those that load and those that are rejected.
+def stream_records(landed: DataFrame, prefix: str = STREAM_PREFIX) -> DataFrame:
+    """All records under ``prefix`` read as stream events, those that load and those that are rejected.
 
     ``index_pos``, ``sequence`` and ``delta`` come from
     ``payload["projected-block-transactions"]``; other message kinds have
     NULLs.  ``ingested_at`` is the load time.
     """
     p = key_path("payload", DELTA_KIND)
-    return _typed_lines(landed, STREAM_PREFIX, [
+    return _typed_lines(landed, prefix, [
         vget_long("record", p + ".index").alias("index_pos"),
         vget_long("record", p + ".sequence").alias("sequence"),
         vget("record", p + ".delta").alias("delta"),
@@ -131,10 +131,10 @@ def load_stream_events(landed: DataFrame) -> DataFrame:
     return accepted(stream_records(landed))
 
 
-def conversion_records(landed: DataFrame) -> DataFrame:
-    """All records under ``conversions/``, those that load and those that are rejected."""
+def conversion_records(landed: DataFrame, prefix: str = CONVERSIONS_PREFIX) -> DataFrame:
+    """All records under ``prefix`` read as rates, those that load and those that are rejected."""
     base = key_path("payload", "conversions")
-    return _typed_lines(landed, CONVERSIONS_PREFIX, [vget_long("record", f"{base}[\"{key}\"]").alias(col) for col, key in RATE_FIELDS])
+    return _typed_lines(landed, prefix, [vget_long("record", f"{base}[\"{key}\"]").alias(col) for col, key in RATE_FIELDS])
 
 
 def load_conversions(landed: DataFrame) -> DataFrame:

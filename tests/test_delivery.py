@@ -7,7 +7,9 @@ from conftest import landed_rows, ts
 from pyspark.sql import functions as F
 
 from nextblock.functions.json import parse_json, value_digest
-from nextblock.operators.landing import delivery_gaps
+from nextblock.operators.landing import delivery_gaps, frame_trace, landed_messages, with_origin
+from nextblock.plans import incremental as inc
+from nextblock.plans.warehouse import Warehouse
 from nextblock.sources.landed import load_stream_events
 
 
@@ -37,3 +39,31 @@ def test_each_line_is_parsed_once(spark):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
     assert rows.count() == 1
+
+
+def test_trace_of_every_frame(spark):
+    at, later = ts("2026-01-01 10:00:00"), ts("2026-01-01 11:00:00")
+    # Made-up payloads: a delta, another one that reuses its sequence, rates, rates in the wrong folder, a pong, and one that got lost.
+    delta = lambda n: {"projected-block-transactions": {"sequence": 1, "index": 0, "delta": {"added": [n]}}}
+    payloads = [delta(1), delta(2), {"conversions": {"time": 5}}, {"conversions": {"time": 6}}, {"pong": 1}, {"pong": 2}]
+    frames = spark.createDataFrame([(i, 7, at, json.dumps(p)) for i, p in enumerate(payloads)],
+                                   "frame_id bigint, conn_id bigint, received_at timestamp_ntz, text string")
+    line = lambda i: json.dumps({"ts": "2026-01-01T10:00:00+00:00", "payload": payloads[i]})
+    landed = landed_rows(spark, [line(0), line(3), line(4)], at).union(landed_rows(spark, [line(1)], later)).union(
+        landed_rows(spark, [line(2)], later, "conversions/x")).union(landed_rows(spark, [line(0), line(4)], at, "stream/again"))
+    got = {r.frame_id: (r.files, r.first_loaded_at, r.outcome) for r in frame_trace(frames, landed_messages(landed)).collect()}
+    assert got == {0: (2, at, "replaced"), 1: (1, later, "kept"), 2: (1, later, "kept"), 3: (1, at, "ignored"), 4: (2, at, "ignored"), 5: (0, None, "lost")}
+
+
+def test_records_in_the_wrong_folder_are_recovered(spark, tmp_path):
+    day = ts("2026-01-01")
+    delta = json.dumps({"payload": {"projected-block-transactions": {"sequence": 1, "index": 0, "delta": {"added": ["a"]}}}})
+    rate = json.dumps({"payload": {"conversions": {"time": 5, "USD": 6}}})
+    landed = landed_rows(spark, [rate], day).union(landed_rows(spark, [delta, rate.replace("5", "7")], day, "conversions/x"))
+    targets = inc.IncrementalTargets.in_warehouse(Warehouse(spark, str(tmp_path)))
+    for _ in range(2):
+        inc.backfill_misrouted(targets, landed, str(tmp_path / "facts"), str(tmp_path / "summary"))
+    rows = with_origin(targets.events.rows(), targets.conversions.rows()).collect()
+    assert sorted((r.feed, r.sequence, r.conversion_time, r.usd, r.recovered) for r in rows) == [
+        ("conversions", None, 5, 6, True), ("stream_events", 1, None, None, True)]
+    assert inc.read_touched(spark, str(tmp_path / "summary"), "sequence").first().tx_count == 1
