@@ -85,12 +85,19 @@ NAMES = {
     **{f"CC-BY{short}-4.0": rf"(?:a )?{_CC}{words}(?: license)? 4 0" for short, words in (
         ("-NC-SA", _NC + _SA), ("-NC-ND", _NC + _ND), ("-NC", _NC), ("-SA", _SA), ("-ND", _ND), ("", ""))},
     "CC0-1.0": "(?:cc0|creative commons zero)(?: 1 0)?",
+    "BSD": "bsd(?: style)?(?: license)?",  # which of them is not said
 }
 _NAME = "(?:" + "|".join(NAMES.values()) + r")\b"
 # A notice, whatever it is about, and further licences that it names.
 NOTICE = (r"(?:(?:licensed|released|distributed|published|available|provided|covered) (?:under|by)(?: (?:either|both))?(?: the)?"
           rf"(?: terms(?: and conditions)? of)?(?: the)?|spdx license identifier) {_NAME}|(?<=.)\G(?: license)? (?:and|or)(?: the)? {_NAME}")
 
+# A line that is nothing but a licence's name, as above its text, or a field that holds the name.
+TITLE = r"(?im)^[^\p{L}\p{N}\n]*(?:licen[sc]e *[:=] *([^\n]{2,80})|((?:the )?(?:gnu|mit|expat|isc|apache|bsd|new bsd|simplified bsd|mozilla|eclipse|zlib|boost)\b[^\n]{0,80}))$"
+# What may follow the name in a title: the date of the licence, on its own line in some.
+_TITLE_NAME = r"^(?:the )?%s(?: license)?(?: (?:[0-9]+(?:th)? )?(?:january|february|june|august|november) (?:[0-9]+(?:th)? )?[0-9]{4})?$"
+_DATED = r"(?i)(licen[sc]e)[ \t]*\n[ \t]*(version [0-9.]+)"
+
 # Licences by the sentences that state them, in order; other text may stand between.  A longer rule
 # stands before the shorter ones that it contains.
 RULES = [
@@ -153,6 +160,17 @@ def licence_sentences(text: Column) -> Column:
     return F.when(text.rlike(ANCHORS), F.transform(found, lambda s: F.coalesce(F.try_element_at(known, s), named(s)))).otherwise(F.array().cast("array<string>"))
 
 
+def licence_titles(text: Column) -> Column:
+    """``named-`` identifiers of the licences that titles and fields of ``text`` name.  A title's version may stand on a line of its own."""
+    lines = F.regexp_extract_all(F.regexp_replace(text, _DATED, "$1 $2"), F.lit(TITLE), F.lit(0))
+
+    def named(line: Column) -> Column:
+        title = F.regexp_replace(_normalise(line), "^license (?=.)", "")
+        return F.coalesce(*[F.when(title.rlike(_TITLE_NAME % f"(?:{words})"), F.lit(f"named-{name}")) for name, words in NAMES.items()])
+
+    return F.when(text.rlike(r"(?i)licen[sc]e"), F.array_compact(F.transform(lines, named))).otherwise(F.array().cast("array<string>"))
+
+
 def licences_of(sentences: Column) -> Column:
     """Sorted names of the licences whose rules the identifier sequence fulfils."""
     line = F.concat(F.lit(" "), F.array_join(sentences, " "), F.lit(" "))
@@ -164,10 +182,11 @@ def licences_of(sentences: Column) -> Column:
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, its licence sentences in order, the licences they state, and how many.
+    """One row per document: doc_id, its licence sentences in order and then its titles, the licences they state, and how many.
 
     A NULL or empty text has none.  Repeated rows give repeated results.
     """
-    return (docs.select("doc_id", licence_sentences(F.coalesce("text", F.lit(""))).alias("sentences"))
+    text = F.coalesce("text", F.lit(""))
+    return (docs.select("doc_id", F.concat(licence_sentences(text), licence_titles(text)).alias("sentences"))
             .withColumn("licences", licences_of(F.col("sentences")))
             .withColumn("n_licences", F.size("licences").cast("long")))

@@ -247,6 +247,19 @@ def test_toxicity_on_held_out_documents(spark):
     assert right > 0.97 and all(0 <= r.score <= 1 for r in rows)
 
 
+def test_licence_titles_and_fields(spark):
+    expected = {
+        "                                 Apache License\n                           Version 2.0, January 2004\n": ["Apache-2.0"],
+        "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone may copy it.": ["GPL-3.0-only"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": ["LGPL-2.1-only"],
+        "MIT License\n\nCopyright (c) 2020 Somebody": ["MIT"], "# The ISC License": ["ISC"], "name: x\nlicense: MIT\nversion: 1": ["MIT"],
+        "License: GPL-3.0-or-later": ["GPL-3.0-or-later"], "It is under a permissive licence: ask.": [], "Distributed under the BSD license.": ["BSD"],
+        "MIT License plates are made in Boston": [], "Apache helicopters need no license": [], "License: ask us": [], "": [],
+    }
+    got = [r.licences for r in licences.scan_licences(documents(spark, list(expected))).orderBy("doc_id").collect()]
+    assert dict(zip(expected, got)) == expected
+
+
 ARTICLE = "<article><h1>T{0} &amp; t</h1><p>One <b>t</b>wo{0}<br>three<p>four<div class='comments'>me too</div></article>"
 
 
