@@ -26,5 +26,5 @@ def rows_near(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def rows_without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not among ``ids``; a NULL doc_id never is."""
     doubtful = rows_near(docs, ids)
-    listed = ids.select(F.col("doc_id").alias("_listed")).distinct()
-    return _by_bucket(docs, ids, "left_anti").unionByName(doubtful.join(listed, F.col("doc_id") == F.col("_listed"), "left_anti"))
+    listed = ids.select("doc_id").distinct()
+    return _by_bucket(docs, ids, "left_anti").unionByName(doubtful.join(listed, doubtful["doc_id"] == listed["doc_id"], "left_anti"))

@@ -271,5 +271,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, share: Share = (8, 10)
         return kept
     names = ["doc_id", "name_a", "name_b"]
     staying = groups.where("stays AND doc_id = component_id").join(repeated, "doc_id", "left_semi").select(*names)
-    again = _with_names(rows_near(docs, repeated).join(repeated, "doc_id", "left_semi").select(*docs.columns), width)
-    return kept.unionByName(again.join(staying, names, "left_semi").dropDuplicates(names).drop("name_a", "name_b"))
+    again = _with_names(rows_near(docs, repeated).join(repeated, "doc_id", "left_semi").select(
+        "doc_id", "text", F.struct(*docs.columns).alias("whole")), width)
+    return kept.unionByName(again.join(staying, names, "left_semi").dropDuplicates(names).select("whole.*"))

@@ -20,6 +20,8 @@ from nextblock.llm.words import PUNCTUATION, shingle_hashes, word_hashes
 
 # The benchmark is searched for in blocks of about this many characters, each sent to all tasks.
 BLOCK_CHARS = 4_000_000
+# Pairs of equal seeds that are looked at together.
+PAIRS = 2_000_000
 
 
 class Items:
@@ -51,42 +53,56 @@ class Items:
             known = grams.view(np.uint64)
             first = np.searchsorted(known, here)
             hits = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == here)
-            seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-            for at in hits.tolist():
-                row = first[at]
-                while row < len(known) and known[row] == here[at]:
-                    seeds[int(items[row])].append((int(places[row]), at))
-                    row += 1
-            for item, pairs in seeds.items():
-                yield item, *tile(pairs, width)
+            if not len(hits):
+                continue
+            first = first[hits]
+            runs = _runs(items, places, hits, first, np.searchsorted(known, here[hits], side="right") - first)
+            bounds = np.flatnonzero(np.diff(runs[0], prepend=-1, append=-1))
+            for i, j in zip(bounds, bounds[1:]):
+                item = int(runs[0][i])
+                matches = [(start - end - width, start, offset) for offset, start, end in runs[1:, i:j].T.tolist()]
+                yield item, *tile(matches, width, self.lengths[item])
 
 
-def tile(seeds: list[tuple[int, int]], shortest: int) -> tuple[int, int]:
-    """Words covered by greedy tiling, and the number of tiles.
+def _runs(items: np.ndarray, places: np.ndarray, hits: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Seeds that follow each other in an item and in the text: rows of item, offset, first and last place in the item.
 
-    ``seeds`` are places (in the item, in the document) where ``shortest``
-    words are equal.  Seeds that follow each other on both sides form a match.
+    A text that repeats a word of an item has a pair of seeds for each
+    repetition, so pairs are made a part at a time and kept as runs only.
+    """
+    parts = []
+    part_of = np.cumsum(counts) // PAIRS
+    for part in np.unique(part_of):
+        now = part_of == part
+        n = counts[now]
+        row = np.repeat(first[now] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        place = places[row]
+        parts.append(_joined(np.stack([items[row], np.repeat(hits[now], n) - place, place, place])))
+    return parts[0] if len(parts) == 1 else _joined(np.concatenate(parts, axis=1))
+
+
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Runs in order of item, offset and place, with those joined that touch."""
+    runs = runs[:, np.lexsort(runs[2::-1])]
+    item, offset, start, end = runs
+    begins = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(offset) != 0) | (start[1:] != end[:-1] + 1)]))
+    return np.stack([item[begins], offset[begins], start[begins], end[np.append(begins[1:], len(end)) - 1]])
+
+
+def tile(matches: list[tuple[int, int, int]], shortest: int, length: int) -> tuple[int, int]:
+    """Words covered by greedy tiling of an item with ``length`` words, and the number of tiles.
+
+    ``matches`` are runs of equal words: minus their length, place in the item,
+    and how much further on they stand in the document.
     """
-    by_offset: dict[int, list[int]] = defaultdict(list)
-    for place, at in seeds:
-        by_offset[at - place].append(place)
-    matches: list[tuple[int, int, int]] = []  # (-words, place, offset)
-    for offset, places in by_offset.items():
-        places.sort()
-        start = previous = places[0]
-        for place in [*places[1:], None]:
-            if place is None or place > previous + 1:
-                matches.append((start - previous - shortest, start, offset))
-                start = place
-            previous = place
     heapq.heapify(matches)
     item_marked: set[int] = set()
     text_marked: set[int] = set()
     tiles = 0
-    while matches:
-        length, start, offset = heapq.heappop(matches)
-        free = [p for p in range(start, start - length) if p not in item_marked and p + offset not in text_marked]
-        if len(free) == -length:
+    while matches and len(item_marked) < length:
+        size, start, offset = heapq.heappop(matches)
+        free = [p for p in range(start, start - size) if p not in item_marked and p + offset not in text_marked]
+        if len(free) == -size:
             item_marked.update(free)
             text_marked.update(p + offset for p in free)
             tiles += 1
