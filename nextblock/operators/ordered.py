@@ -6,6 +6,10 @@ rows of a key are split into chunks (for example ranges of sequence numbers);
 ``lag()`` runs within ``(key, chunk)``, and the first row of every chunk takes
 its predecessor from the last row of the key's previous non-empty chunk, found
 over one row per chunk.  No task sorts more than one chunk of one key.
+
+There may be as many chunks as rows, so they are joined by sorting.  Left to
+itself Spark may broadcast them: it takes rows read out of JSON values for far
+smaller than they are.
 """
 
 from __future__ import annotations
@@ -45,7 +49,7 @@ def previous_in_group(
     chunk_prev = last_of_chunk.select(
         *key, "_chunk", F.lag("_last").over(wc).alias("_prev_chunk_last")
     )
-    joined = within.join(chunk_prev, [*key, "_chunk"], "left")
+    joined = within.join(chunk_prev.hint("merge"), [*key, "_chunk"], "left")
     first = F.col("_rn") == 1
     out = joined.select(
         *[F.col(c) for c in df.columns],
@@ -72,7 +76,7 @@ def running(
     earlier = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = base.groupBy(*key, "_chunk").agg(*[how(v).alias(v) for v in values]).select(
         *key, "_chunk", *[how(v).over(earlier).alias(f"_before_{v}") for v in values])
-    met = base.select("*", *[how(v).over(upto).alias(f"_in_{v}") for v in values]).join(before, [*key, "_chunk"], "left")
+    met = base.select("*", *[how(v).over(upto).alias(f"_in_{v}") for v in values]).join(before.hint("merge"), [*key, "_chunk"], "left")
 
     def together(v: str) -> Column:
         a, b = F.col(f"_before_{v}"), F.col(f"_in_{v}")
