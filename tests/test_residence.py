@@ -22,3 +22,10 @@ def test_residence_equals_brute_force(spark):
     for chunk in (4, 4096):
         got = {r.txid: (r.added_seq, r.removed_seq, r.residence_s) for r in txid_residence(timed, chunk).collect()}
         assert got == expected
+
+
+def test_txids_are_not_gathered_on_the_driver(spark):
+    timed = spark.sql("SELECT * FROM VALUES ('a', 1L, 'added', TIMESTAMP_NTZ'2026-02-02'), ('a', 2L, 'removed', TIMESTAMP_NTZ'2026-02-03') AS t(txid, sequence, event_type, event_ts)")
+    found = txid_residence(timed)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.added_seq, r.removed_seq, r.residence_s) for r in found.collect()] == [(1, 2, 86400.0)]
