@@ -9,6 +9,7 @@ from nextblock.functions.time import ntz_literal
 from nextblock.plans import incremental as inc
 from nextblock.plans.upsert import BUCKET
 from nextblock.plans.warehouse import Warehouse
+from nextblock.streaming.jobs import start_upsert
 
 RAW = ("ingested_at timestamp_ntz, source_file string, line_no bigint, index_pos bigint, sequence bigint, delta string, raw string")
 
@@ -50,6 +51,29 @@ def test_rerun_after_a_run_that_replaced_only_some_partitions(spark):
     assert stored(table) == [(5, 0, at(3)), (9000, 0, at(1)), (9001, 0, at(3))]
 
 
+def test_small_batches_leave_a_large_table_as_it_is_until_they_add_up(spark):
+    folder = Warehouse.for_run(spark, "small_batches")
+    table = inc.events_table(spark, folder.path("events"))
+    rows = "id * 4096 AS sequence, 0L AS index_pos, TIMESTAMP_NTZ'2026-01-01' + make_dt_interval({day}) AS ingested_at, 'f' AS source_file, id AS line_no, parse_json('{{}}') AS delta"
+
+    def arrive(day, n):
+        spark.sql(f"SELECT {rows.format(day=day)} FROM range({n})").coalesce(1).write.mode("append").parquet(folder.path("input"))
+        raw = spark.readStream.schema("sequence long, index_pos long, ingested_at timestamp_ntz, source_file string, line_no long, delta variant")
+        start_upsert(raw.parquet(folder.path("input")), table, lambda batch: batch, folder.path("checkpoint"), available_now=True).awaitTermination()
+        return set(spark.read.parquet(table.path).inputFiles()), sorted((r.sequence // 4096, r.ingested_at.day) for r in table.rows().collect())
+
+    first, _ = arrive(day=4, n=12)
+    files, found = arrive(day=8, n=3)
+    assert files == first
+    assert found == [(i, 9 if i < 3 else 5) for i in range(12)]
+    late, found = arrive(day=1, n=12)
+    assert found == [(i, 9 if i < 3 else 5) for i in range(12)]
+    for _ in range(12):
+        files, found = arrive(day=8, n=12)
+    assert not files & first
+    assert found == [(i, 9) for i in range(12)]
+
+
 def test_upsert_without_success_markers(spark):
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
