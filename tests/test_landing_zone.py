@@ -71,3 +71,14 @@ def test_snapshots_are_named_by_the_poll_that_took_them(spark):
     rows = spark.createDataFrame([(name, ts(at), body) for name, at, body in files], "source_file string, landed_at timestamp_ntz, body string")
     got = sorted((r.file, r.poll_id, r.blocks_json) for r in snapshot_archive(rows, polls).collect())
     assert got == [("block_date=2026-01-01/blocks_235958.json", 1, "[1,2]"), ("block_date=2026-01-02/blocks_000058.json", 2, "[3]")]
+
+
+def test_no_task_reads_the_lines_of_many_splits_to_number_them(spark, landing):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 3000)
+    try:
+        rows = landed_lines_of(spark, landing)
+        assert rows.count() == 4000 + 4 + 1 + 2
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
