@@ -8,6 +8,7 @@ from nextblock.operators.blocks import snapshot_archive
 from nextblock.plans.landing_zone import compact, newest_file_records
 from nextblock.plans.warehouse import Warehouse
 from nextblock.sources.files import landed_lines_of, write_named_files
+from nextblock.streaming.folder import load_new_files, loaded_records
 from conftest import ts
 
 ODD_NAME = "stream/2026/01/02/a b+c%20 (1).ndjson"
@@ -82,3 +83,23 @@ def test_no_task_reads_the_lines_of_many_splits_to_number_them(spark, landing):
         assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _newest_stage(spark):
+    spark.sparkContext.setJobGroup("newest stage", "")
+    spark.range(1).collect()
+    jobs = spark.sparkContext.statusTracker()
+    return max(max(jobs.getJobInfo(j).stageIds) for j in jobs.getJobIdsForGroup("newest stage"))
+
+
+def test_a_load_of_many_files_needs_few_tasks(spark, tmp_path):
+    folder = tmp_path / "landing" / "stream"
+    folder.mkdir(parents=True)
+    for i in range(200):
+        (folder / f"{i}.ndjson").write_bytes(b'{"payload": %d}\n' % i)
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    first = _newest_stage(spark)
+    load_new_files(spark, str(tmp_path / "landing"), wh)
+    stages = [spark.sparkContext.statusTracker().getStageInfo(i) for i in range(first + 1, _newest_stage(spark))]
+    assert stages and max(s.numTasks for s in stages if s) < 200
+    assert loaded_records(spark, wh).count() == 200
