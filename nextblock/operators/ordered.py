@@ -3,13 +3,14 @@
 ``lag()`` over ``Window.partitionBy(key)`` sorts each key's rows in one task,
 so a key holding a large share of the rows becomes one huge task.  Here the
 rows of a key are split into chunks (for example ranges of sequence numbers);
-``lag()`` runs within ``(key, chunk)``, and the first row of every chunk takes
-its predecessor from the last row of the key's previous non-empty chunk, found
-over one row per chunk.  No task sorts more than one chunk of one key.
+``lag()`` runs within ``(key, chunk)``.  The first row of every chunk finds its
+predecessor, the last row of the key's previous non-empty chunk, in a second
+``lag()`` over the first and last rows of the key's chunks.  No task sorts more
+than one chunk of one key, or two rows for each of its chunks, and the rows are
+moved twice, however many chunks there are.
 
-There may be as many chunks as rows, so they are joined by sorting.  Left to
-itself Spark may broadcast them: it takes rows read out of JSON values for far
-smaller than they are.
+Running sums join their chunks by sorting.  Left to itself Spark may broadcast
+them: it takes rows read out of JSON values for far smaller than they are.
 """
 
 from __future__ import annotations
@@ -33,33 +34,14 @@ def previous_in_group(
     must not decrease along that order.  ``prev_*`` is NULL on a key's first
     row.  ``has_prev`` tells whether a previous row exists.
     """
-    key = list(key)
-    base = df.withColumn("_chunk", chunk)
-    w = Window.partitionBy(*key, "_chunk").orderBy(*order)
-    within = base.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
-    )
-    ordering = F.struct(*[F.col(o) for o in order])
-    last_of_chunk = base.groupBy(*key, "_chunk").agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), ordering).alias("_last")
-    )
-    wc = Window.partitionBy(*key).orderBy("_chunk")
-    chunk_prev = last_of_chunk.select(
-        *key, "_chunk", F.lag("_last").over(wc).alias("_prev_chunk_last")
-    )
-    joined = within.join(chunk_prev.hint("merge"), [*key, "_chunk"], "left")
-    first = F.col("_rn") == 1
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        F.when(first, F.col("_prev_chunk_last").isNotNull()).otherwise(F.lit(True)).alias("has_prev"),
-        *[
-            F.when(first, F.col(f"_prev_chunk_last.{c}")).otherwise(F.col(f"_lag_{c}")).alias(f"prev_{c}")
-            for c in carry
-        ],
-    )
-    return out
+    here = Window.partitionBy(*key, "_chunk").orderBy(*order)
+    within = df.withColumn("_chunk", chunk).select(
+        "*", F.lag(F.struct(*carry)).over(here).alias("_prev"), F.lead(F.lit(True)).over(here).isNull().alias("_ends"))
+    first = F.col("_prev").isNull()
+    # Of rows equal in order, the one that was first in its chunk stays before the others.
+    edges = Window.partitionBy(*key, F.when(~first & ~F.col("_ends"), F.col("_chunk"))).orderBy(*order, first.desc())
+    met = within.withColumn("_prev", F.when(first, F.lag(F.struct(*carry)).over(edges)).otherwise(F.col("_prev")))
+    return met.select(*df.columns, F.col("_prev").isNotNull().alias("has_prev"), *[F.col(f"_prev.{c}").alias(f"prev_{c}") for c in carry])
 
 
 def running(

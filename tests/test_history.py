@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 
 import pytest
 from conftest import landed_rows, ts
+from pyspark.sql import functions as F
 
-from nextblock.operators import events, history
+from nextblock.operators import dedup, events, history
+from nextblock.operators.transactions import packed_txid, txid_text
 from nextblock.plans import history as build
 from nextblock.plans.warehouse import Warehouse
 from nextblock.sources import landed
@@ -133,3 +135,17 @@ def test_messages_whose_key_was_reused(spark):
     sent = events.messages(landed.load_stream_events(landed_rows(spark, lines)))
     got = {tuple(r) for r in events.reused_event_keys(sent).collect()}
     assert got == {(1, None, "a", "b", 2), (1, None, None, "b", 4)}
+
+
+def test_a_message_is_moved_once_for_all_its_transactions(spark):
+    rows = _raw(spark, _messages(random.Random(3), 5)).withColumns({"received_at": F.col("ingested_at"), "full_list": events.full_list()})
+    latest = dedup.latest_per_key(rows, ["sequence"], dedup.STREAM_ORDER, ["received_at", "delta", "full_list"])
+    plan = build._states(latest)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_packed_txids_are_exact(spark):
+    txids = ["ab" * 32, "AB" * 32, "ab" * 32 + "\n", "ab" * 16, "x" * 31, "é", "", None]  # made up for the test
+    rows = spark.createDataFrame([(t,) for t in txids], "txid string").select("txid", packed_txid("txid").alias("tx"))
+    assert [r[0] for r in rows.select(txid_text("tx")).collect()] == txids
+    assert rows.select("tx").distinct().count() == len(txids)

@@ -17,3 +17,9 @@ def test_chunks_are_not_gathered_on_the_driver(spark):
     assert "Broadcast" not in _plan(before) + _plan(sums)
     assert {(r.k, r.n, r.prev_v) for r in before.collect()} == {("a", 1, None), ("a", 9, 5), ("b", 2, None)}
     assert {tuple(r) for r in sums.collect()} == {("a", 1, 5), ("a", 9, 12), ("b", 2, 1)}
+
+
+def test_rows_are_moved_twice_only(spark):
+    rows = spark.range(9).selectExpr("id % 2 AS k", "id AS n", "id AS v")
+    plan = _plan(ordered.previous_in_group(rows, ["k"], ["n"], ["v"], F.floor(F.col("n") / 3)))
+    assert plan.count("Exchange ") == 2
