@@ -176,7 +176,7 @@ def backfill_events(events: KeyedTable, raw_backfill: DataFrame, facts_path: str
     The backfill row wins a key only when it was loaded later than the stored
     row, so applying the same backfill twice changes nothing.
     """
-    batch = dedup_events_batch(raw_backfill)
+    batch = dedup.stage_stream_events(raw_backfill).select(*EVENT_COLUMNS)
     n = events.upsert(batch, rule="latest")
     rebuild_sequence_buckets(events, facts_path, summary_path, batch.select(sequence_bucket().alias(BUCKET)))
     return n

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nextblock.functions.time import ntz_literal
 from nextblock.plans import incremental as inc
-from nextblock.plans.upsert import BUCKET
+from nextblock.plans.upsert import BUCKET, KeyedTable
 from nextblock.plans.warehouse import Warehouse
 from nextblock.streaming.jobs import start_upsert
 
@@ -104,3 +104,10 @@ def test_summary_of_an_event_that_becomes_empty_is_removed(spark):
         inc.backfill_events(events, raw_events(spark, [(at(hour), 0, 5, delta)]), facts_path, summary_path)
         counts.append(inc.read_touched(spark, summary_path, "sequence").drop(BUCKET).count())
     assert counts == [0, 1, 0]
+
+
+def test_the_last_row_of_a_key_wins_within_a_batch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), ["k"], F.col("k") % 2, ["n"])
+    for numbers, last in (([1, 3, 2], 3), ([2], 3), ([5, 4], 5)):
+        table.upsert(spark.createDataFrame([(7, n) for n in numbers], "k long, n long"), rule="latest")
+        assert [tuple(r) for r in table.rows().collect()] == [(7, last)]
